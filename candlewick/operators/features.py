@@ -139,3 +139,70 @@ def silver_features(
         feature_rows(bronze, horizon=horizon, sizes=sizes, block_rows=block_rows)
     )
     return silver_projection(drop_incomplete(rows))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the same results over the stored tables, used by the tests.
+
+DEDUP_BARS_CTE = """
+bars AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, open_time ORDER BY ingest_seq DESC) AS _rn
+    FROM kline_bronze
+  ) WHERE _rn = 1
+)"""
+
+FEATURES_CTE = DEDUP_BARS_CTE + """,
+feats AS (
+  SELECT *,
+    lead(close_price, 10) OVER w AS target_close,
+    close_price / NULLIF(lag(close_price) OVER w, 0) - 1 AS returns,
+    avg(close_price) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS MA_5,
+    avg(close_price) OVER (w ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS MA_10,
+    taker_buy_base_volume / NULLIF(volume, 0) AS taker_ratio
+  FROM bars
+  WINDOW w AS (PARTITION BY symbol ORDER BY open_time)
+)"""
+
+COMPLETE_ROW = " AND ".join(
+    f"{c} IS NOT NULL AND NOT isnan({c})"
+    for c in ("returns", "MA_5", "MA_10", "taker_ratio", "target_close")
+)
+
+SILVER_CTE = FEATURES_CTE + f""",
+silver AS (
+  SELECT symbol, open_time_ts, open_price, high_price, low_price, close_price, volume,
+         returns, MA_5, MA_10, taker_ratio, target_close
+  FROM feats WHERE {COMPLETE_ROW}
+)"""
+
+SILVER_FEATURES_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver"
+
+DEDUP_BRONZE_SQL = f"WITH {DEDUP_BARS_CTE} SELECT * FROM bars"
+
+FORWARD_TARGET_SQL = (
+    f"WITH {FEATURES_CTE} SELECT symbol, open_time_ts, close_price, target_close FROM feats"
+)
+
+SIMPLE_RETURNS_SQL = f"WITH {FEATURES_CTE} SELECT symbol, open_time_ts, close_price, returns FROM feats"
+
+MOVING_AVERAGES_SQL = f"WITH {FEATURES_CTE} SELECT symbol, open_time_ts, MA_5, MA_10 FROM feats"
+
+TAKER_RATIO_SQL = (
+    f"WITH {FEATURES_CTE} SELECT symbol, open_time_ts, volume, taker_buy_base_volume, taker_ratio "
+    "FROM feats"
+)
+
+CALENDAR_FEATURES_SQL = f"""WITH {DEDUP_BARS_CTE}
+SELECT symbol, open_time_ts,
+  CAST(CAST(floor(epoch(open_time_ts) / 3600) AS BIGINT) % 24 AS INTEGER) AS hour,
+  CAST((CAST(floor(epoch(open_time_ts) / 86400) AS BIGINT) + 4) % 7 + 1 AS INTEGER) AS day_of_week,
+  CAST(CAST(floor(epoch(open_time_ts) / 60) AS BIGINT) % 60 AS INTEGER) AS minute
+FROM bars"""
+
+DROP_INCOMPLETE_SQL = (
+    f"WITH {FEATURES_CTE} SELECT symbol, open_time_ts, returns, MA_5, MA_10, taker_ratio, "
+    f"target_close FROM feats WHERE {COMPLETE_ROW}"
+)
+
+SILVER_PROJECTION_SQL = SILVER_FEATURES_SQL

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.operators.features import SILVER_CTE
 from candlewick.operators.series import index_series
 from candlewick.schemas import FEATURE_COLUMNS, LABEL_COLUMN, LEADERBOARD_SCHEMA
 
@@ -391,3 +392,51 @@ def train_per_symbol_models(
         F.when(usable, F.col("_mae")).alias("mae"),
         F.when(usable, F.sqrt("_mse")).alias("rmse"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the same results over the stored tables, used by the tests.
+
+INDEXED_CTE = SILVER_CTE + """,
+indexed AS (
+  SELECT *,
+    CAST(row_number() OVER (PARTITION BY symbol ORDER BY open_time_ts) AS INTEGER) AS time_index,
+    count(*) OVER (PARTITION BY symbol) AS n
+  FROM silver
+)"""
+
+TIME_INDEX_SQL = f"WITH {INDEXED_CTE} SELECT symbol, open_time_ts, time_index FROM indexed"
+
+CHRONOLOGICAL_SPLIT_SQL = f"""WITH {INDEXED_CTE}
+SELECT symbol, open_time_ts, time_index,
+       CASE WHEN time_index <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split
+FROM indexed"""
+
+GAPPED_SPLIT_SQL = f"""WITH {INDEXED_CTE}
+SELECT symbol, open_time_ts, time_index,
+       CASE WHEN time_index <= floor(0.8 * n) - 10 THEN 'train'
+            WHEN time_index <= floor(0.8 * n) THEN 'gap'
+            ELSE 'test' END AS split
+FROM indexed"""
+
+ASSEMBLE_FEATURES_SQL = f"""WITH {SILVER_CTE}
+SELECT symbol, open_time_ts, [returns, MA_5, MA_10, taker_ratio] AS features, target_close
+FROM silver"""
+
+
+def _scaled_sql(col: str, i: int) -> str:
+    return f"CASE WHEN coalesce(s{i}, 0) = 0 THEN 0.0 ELSE ({col} - m{i}) / s{i} END"
+
+
+STANDARDIZE_FEATURES_SQL = f"""WITH {INDEXED_CTE},
+split AS (
+  SELECT *, CASE WHEN time_index <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split
+  FROM indexed
+),
+st AS (
+  SELECT {", ".join(f"avg({c}) AS m{i}, stddev_samp({c}) AS s{i}" for i, c in enumerate(FEATURE_COLUMNS))}
+  FROM split WHERE split = 'train'
+)
+SELECT symbol, open_time_ts, split,
+       [{", ".join(_scaled_sql(c, i) for i, c in enumerate(FEATURE_COLUMNS))}] AS features_scaled
+FROM split, st"""

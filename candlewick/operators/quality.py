@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import epoch_ms_to_ts
 from candlewick.functions.columns import MINUTE_MS
+from candlewick.operators.features import SILVER_CTE
 from candlewick.operators.series import (
     DEFAULT_BLOCK_ROWS,
     day_partitioned_bars,
@@ -179,3 +180,65 @@ def ingest_audit(landing: DataFrame, bronze: DataFrame) -> DataFrame:
         F.coalesce(F.col("new_bars"), F.lit(0)).cast("long").alias("new_bars"),
         F.coalesce(F.col("already_loaded"), F.lit(False)).alias("already_loaded"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the same results over the stored tables, used by the tests.
+
+PARQUET_SCAN_SQL = "SELECT * FROM kline_bronze"
+
+EPOCH_TIMESTAMPS_SQL = """
+SELECT symbol, ingest_seq, open_time, close_time,
+       to_timestamp(open_time // 1000) AS open_time_ts,
+       to_timestamp(close_time // 1000) AS close_time_ts
+FROM kline_bronze"""
+
+BAR_GAPS_SQL = """
+WITH b AS (SELECT DISTINCT symbol, open_time FROM kline_bronze),
+n AS (
+  SELECT symbol, open_time, lead(open_time) OVER (PARTITION BY symbol ORDER BY open_time) AS nxt
+  FROM b
+)
+SELECT symbol,
+       to_timestamp((open_time + 60000) // 1000) AS gap_start_ts,
+       to_timestamp(nxt // 1000) AS gap_end_ts,
+       CAST((nxt - open_time) // 60000 - 1 AS BIGINT) AS missing_minutes
+FROM n WHERE nxt - open_time > 60000"""
+
+REVISED_BARS_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (symbol, open_time, ingest_seq)
+         symbol, open_time, ingest_seq, open_time_ts, close_price, volume
+  FROM kline_bronze
+),
+r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY symbol, open_time ORDER BY ingest_seq) AS a,
+    row_number() OVER (PARTITION BY symbol, open_time ORDER BY ingest_seq DESC) AS d,
+    count(*) OVER (PARTITION BY symbol, open_time) AS fetches
+  FROM f
+)
+SELECT x.symbol, x.open_time_ts, x.fetches,
+       x.close_price AS first_close, y.close_price AS final_close,
+       x.volume AS first_volume, y.volume AS final_volume
+FROM r x JOIN r y ON x.symbol = y.symbol AND x.open_time = y.open_time AND x.a = 1 AND y.d = 1
+WHERE x.fetches >= 2
+  AND (x.close_price IS DISTINCT FROM y.close_price OR x.volume IS DISTINCT FROM y.volume)"""
+
+ZONE_COUNTS_SQL = f"""WITH {SILVER_CTE},
+c AS (
+  SELECT symbol, count(*) AS bronze_rows, count(DISTINCT open_time) AS distinct_bars
+  FROM kline_bronze GROUP BY symbol
+),
+s AS (SELECT symbol, count(*) AS silver_rows FROM silver GROUP BY symbol)
+SELECT c.symbol, bronze_rows, distinct_bars, CAST(coalesce(silver_rows, 0) AS BIGINT) AS silver_rows
+FROM c LEFT JOIN s ON c.symbol = s.symbol"""
+
+PAIR_REGISTRY_CHECK_SQL = """
+WITH c AS (
+  SELECT symbol, count(DISTINCT open_time) AS bars, max(open_time_ts) AS last_bar_ts
+  FROM kline_bronze GROUP BY symbol
+)
+SELECT c.symbol, p.status AS registry_status, bars, last_bar_ts
+FROM c LEFT JOIN trading_pairs p ON c.symbol = p.symbol
+WHERE p.symbol IS NULL OR p.status <> 'TRADING'"""
