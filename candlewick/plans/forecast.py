@@ -193,14 +193,21 @@ def gold_predictions_store_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def train_forecast_models(spark: SparkSession, bronze_path: str, root: str) -> DataFrame:
-    """Bronze to a stored winning model.
+    """Bronze to a stored winning model; raises FileNotFoundError if bronze is missing.
 
-    Reads bronze (raising if it is missing), replaces ``root/silver``, splits it 80/20 per
-    pair in time order, fits and compares the three candidates on the same split, stores the
-    winner as ``root/models/<name>_pipeline`` (assembly, scaling and regressor, replacing the
-    old) and the leaderboard as ``root/leaderboard``; returns the stored leaderboard.
+    See :func:`train_forecast_models_from`.
+    """
+    return train_forecast_models_from(spark, parquet_scan(spark, bronze_path), root)
+
+
+def train_forecast_models_from(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
+    """Bronze rows to a stored winning model.
+
+    Replaces ``root/silver``, splits it 80/20 per pair in time order, fits and compares the
+    three candidates on the same split, stores the winner as ``root/models/<name>_pipeline``
+    (assembly, scaling and regressor, replacing the old) and the leaderboard as
+    ``root/leaderboard``; returns the stored leaderboard.
     """
-    bronze = parquet_scan(spark, bronze_path)
     silver = stored_silver(spark, bronze, root)
     train, test = fc.split_frames(silver)
     best, board, name = fc.select_best_model(train, test)
