@@ -125,13 +125,19 @@ def linear_regressor() -> LinearRegression:
 def random_forest_regressor(
     trees: int = 100, depth: int = 10, seed: int = SEED
 ) -> RandomForestRegressor:
-    """Seeded random forest."""
+    """Seeded random forest.
+
+    Node ids are cached and more nodes are split per pass over the data; neither changes
+    the trees, only how many passes building them takes.
+    """
     return RandomForestRegressor(
         featuresCol="features_scaled",
         labelCol=LABEL_COLUMN,
         numTrees=trees,
         maxDepth=depth,
         seed=seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=1024,
     )
 
 

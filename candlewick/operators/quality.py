@@ -19,7 +19,7 @@ from candlewick.operators.series import (
     index_series,
     with_row_windows,
 )
-from candlewick.sources.landing import distinct_responses, parsed_bars
+from candlewick.sources.landing import distinct_responses, parsed_bars, spread_responses
 
 
 def per_pair_bar_counts(bronze: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def ingest_audit(landing: DataFrame, bronze: DataFrame) -> DataFrame:
     columns, and the bar-level check is an anti join on (pair, minute) keys.
     """
     open_times = F.transform(parsed_bars(), lambda b: F.get(b, 0).try_cast("long"))
-    per_row = landing.select(
+    per_row = spread_responses(landing).select(
         "ingest_seq",
         "symbol",
         "status",
