@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.operators.features import silver_features
 from candlewick.schemas import PAIRS_SCHEMA, REQUESTS_SCHEMA
 from candlewick.sources.landing import read_landing
-from candlewick.sources.tables import parquet_scan
-from candlewick.storage import read_parquet_table, table_path
+from candlewick.sources.tables import parquet_scan, read_silver, write_silver
+from candlewick.storage import new_run_dir, read_parquet_table, table_path
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,5 +32,12 @@ def pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows derived from the stored bronze table (not stored)."""
-    return silver_features(bronze(spark, tables_dir))
+    """Silver derived from the stored bronze table, stored once in a run folder and read back.
+
+    Reports use silver in several branches (newest bars, 24-hour windows, trends, volumes);
+    reading a stored table lets each branch scan Parquet, with time bounds pruned at the scan,
+    instead of recomputing the feature windows per branch.
+    """
+    path = f"{new_run_dir(spark, 'silver')}/silver"
+    write_silver(silver_features(bronze(spark, tables_dir)), path)
+    return read_silver(spark, path)

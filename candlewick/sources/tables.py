@@ -41,14 +41,26 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*SILVER_COLUMNS)
 
 
+def by_partition_values(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by the values of the partition columns before a partitioned write.
+
+    A ``rebalance`` lets adaptive execution size the write tasks: small dates are written
+    together and a large date is split over several tasks, so each folder gets a few
+    well-sized files instead of one small file per upstream task.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def bronze_append(bars: DataFrame, path: str) -> None:
     """Append typed bars to the bronze table, keeping every existing row, copies included."""
-    with_bar_date(bars.select(*BRONZE_COLUMNS)).write.mode("append").partitionBy(BAR_DATE).parquet(path)
+    out = by_partition_values(with_bar_date(bars.select(*BRONZE_COLUMNS)), BAR_DATE)
+    out.write.mode("append").partitionBy(BAR_DATE).parquet(path)
 
 
 def write_bronze(bars: DataFrame, path: str) -> None:
     """Write a whole bronze table, laid out by bar date, replacing what the folder held."""
-    with_bar_date(bars.select(*BRONZE_COLUMNS)).write.mode("overwrite").partitionBy(BAR_DATE).parquet(path)
+    out = by_partition_values(with_bar_date(bars.select(*BRONZE_COLUMNS)), BAR_DATE)
+    out.write.mode("overwrite").partitionBy(BAR_DATE).parquet(path)
 
 
 def table_overwrite(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:
@@ -61,14 +73,16 @@ def table_overwrite(df: DataFrame, path: str, *, partition_by: list[str] | None
 
 def write_silver(silver: DataFrame, path: str) -> None:
     """Replace the silver table, laid out by bar date and sorted by pair and time in files."""
-    out = with_bar_date(silver.select(*SILVER_COLUMNS)).sortWithinPartitions("symbol", "open_time_ts")
+    out = by_partition_values(with_bar_date(silver.select(*SILVER_COLUMNS)), BAR_DATE)
+    out = out.sortWithinPartitions("symbol", "open_time_ts")
     out.write.mode("overwrite").partitionBy(BAR_DATE).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions keep their files."""
     (
-        df.write.mode("overwrite")
+        by_partition_values(df, *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
