@@ -128,7 +128,9 @@ def ingest_audit(landing: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per landed fetch: what it holds and how much of it bronze does not have yet.
 
     Bodies are parsed where they are read; the per-fetch aggregation shuffles only small
-    columns, and the bar-level check is an anti join on (pair, minute) keys.
+    columns. Bronze is first narrowed to the (pair, minute) keys and fetches that the landing
+    zone mentions - a semi join that adaptive execution turns into a broadcast filter when the
+    landed keys are small - so the bar-level check does not shuffle all of bronze.
     """
     open_times = F.transform(parsed_bars(), lambda b: F.get(b, 0).try_cast("long"))
     per_row = spread_responses(landing).select(
@@ -158,13 +160,24 @@ def ingest_audit(landing: DataFrame, bronze: DataFrame) -> DataFrame:
             "open_time"
         ),
     )
-    bronze_keys = bronze.select("symbol", "open_time").distinct()
+    landed_keys = landed_bars.select("symbol", "open_time").distinct()
+    bronze_keys = (
+        bronze.select("symbol", "open_time")
+        .join(landed_keys, ["symbol", "open_time"], "left_semi")
+        .distinct()
+    )
     new_bars = (
         landed_bars.join(bronze_keys, ["symbol", "open_time"], "left_anti")
         .groupBy("ingest_seq")
         .agg(F.count(F.lit(1)).alias("new_bars"))
     )
-    loaded = bronze.select("ingest_seq").distinct().withColumn("already_loaded", F.lit(True))
+    landed_seqs = landing.select("ingest_seq").distinct()
+    loaded = (
+        bronze.select("ingest_seq")
+        .join(landed_seqs, "ingest_seq", "left_semi")
+        .distinct()
+        .withColumn("already_loaded", F.lit(True))
+    )
     out = per_fetch.join(new_bars, "ingest_seq", "left").join(loaded, "ingest_seq", "left")
     has_bars = F.col("bars") > F.lit(0)
     return out.select(
