@@ -18,6 +18,7 @@ from candlewick.operators.features import (
     taker_ratio_column,
     with_calendar_features,
 )
+from candlewick.operators.reports import hourly_bars
 from candlewick.operators.series import latest_fetch
 from candlewick.plans import inputs
 from candlewick.schemas import BRONZE_COLUMNS, FEATURE_COLUMNS, LABEL_COLUMN
@@ -131,3 +132,8 @@ def zone_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_registry_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs with bars that are unlisted or not trading."""
     return quality.pair_registry_check(inputs.bronze(spark, tables_dir), inputs.pairs(spark, tables_dir))
+
+
+def hourly_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair's deduplicated minute bars rolled up to hourly bars."""
+    return hourly_bars(latest_fetch(inputs.bronze(spark, tables_dir)))

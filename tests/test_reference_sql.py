@@ -24,6 +24,7 @@ CASES = [
     (bars.zone_counts_job, quality.ZONE_COUNTS_SQL),
     (bars.pair_registry_check_job, quality.PAIR_REGISTRY_CHECK_SQL),
     (landing.parquet_scan_job, quality.PARQUET_SCAN_SQL),
+    (bars.hourly_bars_job, reports.HOURLY_BARS_SQL),
     (report_jobs.market_summary_job, reports.MARKET_SUMMARY_SQL),
     (report_jobs.price_change_job, reports.PRICE_CHANGE_SQL),
     (report_jobs.trailing_volume_job, reports.TRAILING_VOLUME_SQL),
