@@ -39,13 +39,18 @@ from candlewick.sources.tables import (
 from candlewick.storage import read_parquet_table
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed responses as a stream, oldest files first, with the declared schema."""
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+def landing_stream(
+    spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Landed responses as a stream, oldest files first, with the declared schema.
+
+    ``files_per_trigger`` caps the files per micro-batch; by default each micro-batch takes
+    every file that has arrived.
+    """
+    reader = spark.readStream.schema(LANDING_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -73,9 +78,10 @@ def start_quarantine_stream(
     checkpoint: str,
     *,
     available_now: bool = False,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the quarantine table current as responses land."""
-    updates = quarantine_updates(landing_stream(spark, landing_dir))
+    updates = quarantine_updates(landing_stream(spark, landing_dir, files_per_trigger))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         upsert_quarantine(batch.sparkSession, batch.select(*QUARANTINE_COLUMNS), quarantine_path)
@@ -95,9 +101,10 @@ def start_bronze_stream(
     checkpoint: str,
     *,
     available_now: bool = False,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append each newly landed fetch's bars to a bronze file sink, exactly once."""
-    stream = landing_stream(spark, landing_dir).dropDuplicates(["ingest_seq"])
+    stream = landing_stream(spark, landing_dir, files_per_trigger).dropDuplicates(["ingest_seq"])
     bars = with_bar_date(typed_bars(stream, distinct=False))
     writer = (
         bars.writeStream.format("parquet")
@@ -117,14 +124,14 @@ def stream_ingest_bronze(
     checkpoint_root: str,
     *,
     available_now: bool = False,
+    files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the bronze sink and its side output of unreadable responses."""
+    opts = {"available_now": available_now, "files_per_trigger": files_per_trigger}
     return [
-        start_bronze_stream(
-            spark, landing_dir, bronze_path, f"{checkpoint_root}/bronze", available_now=available_now
-        ),
+        start_bronze_stream(spark, landing_dir, bronze_path, f"{checkpoint_root}/bronze", **opts),
         start_quarantine_stream(
-            spark, landing_dir, quarantine_path, f"{checkpoint_root}/quarantine", available_now=available_now
+            spark, landing_dir, quarantine_path, f"{checkpoint_root}/quarantine", **opts
         ),
     ]
 
@@ -171,9 +178,10 @@ def start_latest_bar_stream(
     checkpoint: str,
     *,
     available_now: bool = False,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep each pair's newest bar current, whatever the arrival order."""
-    bars = typed_bars(landing_stream(spark, landing_dir), distinct=False)
+    bars = typed_bars(landing_stream(spark, landing_dir, files_per_trigger), distinct=False)
     updates = newest_bars(bars)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
@@ -206,9 +214,10 @@ def start_merge_stream(
     checkpoint: str,
     *,
     available_now: bool = False,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Upsert each micro-batch's bars into the deduplicated bar table at ``table_path``."""
-    stream = landing_stream(spark, landing_dir)
+    stream = landing_stream(spark, landing_dir, files_per_trigger)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         bars = typed_bars(batch).persist()
@@ -230,13 +239,13 @@ def stream_merge_bronze(
     checkpoint_root: str,
     *,
     available_now: bool = False,
+    files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the bar-table upsert and its side output of unreadable responses."""
+    opts = {"available_now": available_now, "files_per_trigger": files_per_trigger}
     return [
-        start_merge_stream(
-            spark, landing_dir, table_path, f"{checkpoint_root}/merge", available_now=available_now
-        ),
+        start_merge_stream(spark, landing_dir, table_path, f"{checkpoint_root}/merge", **opts),
         start_quarantine_stream(
-            spark, landing_dir, quarantine_path, f"{checkpoint_root}/quarantine", available_now=available_now
+            spark, landing_dir, quarantine_path, f"{checkpoint_root}/quarantine", **opts
         ),
     ]

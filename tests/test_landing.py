@@ -156,3 +156,27 @@ def test_epoch_cut_to_whole_seconds(spark):
 
     row = spark.range(1).select(epoch_ms_to_ts(F.lit(1704103259999)).alias("t")).first()
     assert int(row["t"].timestamp()) == 1704103259
+
+
+def test_missing_bronze_raises_with_path(spark, tmp_path):
+    from candlewick.sources.tables import parquet_scan
+
+    missing = str(tmp_path / "no_such_table")
+    with pytest.raises(FileNotFoundError, match="no_such_table"):
+        parquet_scan(spark, missing)
+
+
+def test_json_scan_unparsable_line_is_nulls(spark, tmp_path):
+    from candlewick.sources.tables import json_scan
+
+    # Made-up lines for the test: one good row, one deliberately corrupted line.
+    path = tmp_path / "rows.json"
+    path.write_text(
+        '{"symbol":"AAAUSDQ","open_time_ts":"2025-05-01T00:00:00.000000Z","close_price":1.5}\n'
+        "{not json\n"
+    )
+    rows = json_scan(spark, str(path)).collect()
+    assert len(rows) == 2
+    good = [r for r in rows if r["symbol"] == "AAAUSDQ"][0]
+    assert good["close_price"] == 1.5 and int(good["open_time_ts"].timestamp()) == 1746057600
+    assert any(all(v is None for v in r) for r in rows)
