@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import calendar_parts, safe_ratio
 from candlewick.operators.series import (
-    DEFAULT_BLOCK_ROWS,
+    AUTO,
+    choose_block_rows,
     day_partitioned_bars,
     index_series,
     latest_fetch,
@@ -82,9 +83,14 @@ def bars_with_windows(
     build,
     *,
     reach: int,
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    block_rows: int | str | None = AUTO,
 ) -> DataFrame:
-    """Deduplicate bronze and add the window columns ``build(w)`` over each pair's series."""
+    """Deduplicate bronze and add the window columns ``build(w)`` over each pair's series.
+
+    ``block_rows`` is a block size, ``None`` for plain per-pair windows, or ``"auto"`` to
+    use blocks only when some pair's series is too long for one task.
+    """
+    block_rows = choose_block_rows(bronze, block_rows)
     if block_rows is None:
         bars = latest_fetch(bronze)
         return with_row_windows(bars, build, reach=reach, order="open_time", block_rows=None)
@@ -99,7 +105,7 @@ def feature_rows(
     horizon: int = HORIZON,
     sizes: tuple[int, ...] = MA_SIZES,
     label: bool = True,
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    block_rows: int | str | None = AUTO,
 ) -> DataFrame:
     """Every deduplicated bar with its features (and label), before any row is dropped."""
     out = bars_with_windows(
@@ -132,7 +138,7 @@ def silver_features(
     *,
     horizon: int = HORIZON,
     sizes: tuple[int, ...] = MA_SIZES,
-    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    block_rows: int | str | None = AUTO,
 ) -> DataFrame:
     """Bronze to silver: deduplicate fetches, add features and label, keep complete rows."""
     rows = with_calendar_features(

@@ -238,7 +238,7 @@ def select_best_model(
 
     Returns the winning pipeline (assembly, scaling, regressor), the leaderboard and the
     winner's name. The scaler is fitted once; training and test rows are scaled once and
-    cached for all candidates. Only the three metric rows reach the driver.
+    cached for all candidates. Only the three metric rows reach the Spark driver.
     """
     spark = train.sparkSession
     candidates = candidates or default_candidates()

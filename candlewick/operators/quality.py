@@ -14,7 +14,8 @@ from candlewick.functions import epoch_ms_to_ts
 from candlewick.functions.columns import MINUTE_MS
 from candlewick.operators.features import SILVER_CTE
 from candlewick.operators.series import (
-    DEFAULT_BLOCK_ROWS,
+    AUTO,
+    choose_block_rows,
     day_partitioned_bars,
     index_series,
     with_row_windows,
@@ -85,8 +86,9 @@ def revised_bars(bronze: DataFrame) -> DataFrame:
     )
 
 
-def bar_gaps(bronze: DataFrame, *, block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def bar_gaps(bronze: DataFrame, *, block_rows: int | str | None = AUTO) -> DataFrame:
     """Missing-minute stretches between consecutive distinct bars of each pair."""
+    block_rows = choose_block_rows(bronze, block_rows)
     if block_rows is None:
         bars = bronze.select("symbol", "open_time", "open_time_ts").distinct()
     else:

@@ -22,12 +22,42 @@ from candlewick.functions.columns import DAY_MS
 # series over many tasks, large enough that the copied margins (2 x reach rows) cost ~1%.
 DEFAULT_BLOCK_ROWS = 1440
 
+# Longest series (in rows, before deduplication) that one window task may sort: about four
+# years of one-minute bars. Longer series are processed in blocks.
+PLAIN_WINDOW_LIMIT = 2_000_000
+
+# Let the data decide between plain and blocked windows (see :func:`choose_block_rows`).
+AUTO = "auto"
+
 ROW_INDEX = "row_idx"
 _DAY = "_day"
 _BLOCK = "_block"
 _OWN = "_own"
 
 
+def longest_series(df: DataFrame, key: str = "symbol") -> int:
+    """Row count of the largest key: one small aggregation, combined map-side."""
+    row = df.groupBy(key).count().agg(F.max("count").alias("n")).first()
+    return int(row["n"] or 0)
+
+
+def choose_block_rows(
+    df: DataFrame,
+    block_rows: int | str | None,
+    *,
+    key: str = "symbol",
+    limit: int = PLAIN_WINDOW_LIMIT,
+) -> int | None:
+    """Resolve ``block_rows``: with ``"auto"``, blocks only if some key exceeds ``limit`` rows.
+
+    A plain per-key window sorts each key's series in one task, which is the cheapest plan
+    while every series fits a task; the measured size of the largest key decides.
+    """
+    if block_rows != AUTO:
+        return block_rows
+    return None if longest_series(df, key) <= limit else DEFAULT_BLOCK_ROWS
+
+
 def latest_fetch(bars: DataFrame, keys: tuple[str, ...] = ("symbol", "open_time")) -> DataFrame:
     """One row per key, the one from the greatest ``ingest_seq``; all columns unchanged.
 
@@ -40,15 +70,15 @@ def latest_fetch(bars: DataFrame, keys: tuple[str, ...] = ("symbol", "open_time"
 
 
 def day_partitioned_bars(bronze: DataFrame, key: str = "symbol", time_ms: str = "open_time") -> DataFrame:
-    """Bronze deduplicated to one row per (pair, minute), hash-partitioned by (pair, UTC day).
+    """Bronze deduplicated to one row per (pair, minute), with ``_day``, the UTC day.
 
-    One shuffle serves the deduplication and the per-day numbering that follows: the
-    (pair, day) partitioning satisfies both windows. A day holds at most 1,440 distinct
-    one-minute bars, so no task receives an unbounded group, however long a pair's history.
+    Repeated fetches are removed first, keyed by (pair, minute): Spark keeps each key's
+    newest row in every task before the shuffle, so even a minute fetched a huge number of
+    times sends at most one row per task. The per-day numbering that follows then works on
+    groups of at most 1,440 distinct one-minute bars, however long a pair's history.
     """
     with_day = bronze.withColumn(_DAY, F.floor(F.col(time_ms) / F.lit(DAY_MS)))
-    spread = with_day.repartition(key, _DAY)
-    return latest_fetch(spread, keys=(key, _DAY, time_ms))
+    return latest_fetch(with_day, keys=(key, time_ms))
 
 
 def index_series(
