@@ -15,7 +15,8 @@ from candlewick.operators import scoring
 from candlewick.plans import inputs
 from candlewick.plans.bars import build_silver
 from candlewick.schemas import LEADERBOARD_SCHEMA
-from candlewick.sources.tables import parquet_scan, read_silver
+from candlewick.operators.features import drop_incomplete, silver_projection
+from candlewick.sources.tables import BAR_DATE, parquet_scan, read_silver, table_overwrite, with_bar_date
 from candlewick.storage import new_run_dir, table_path
 
 LINEAR_MODEL_NAME = "Linear_Regression"
@@ -50,11 +51,23 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def _saved_linear_model(spark: SparkSession, tables_dir: str, job: str):
-    model, silver, test, run_dir = _linear_model(spark, tables_dir, job)
+def stored_bar_features(spark: SparkSession, bronze: DataFrame, run_dir: str) -> DataFrame:
+    """Compute every deduplicated bar's features and label once, store them, read them back."""
+    path = f"{run_dir}/bar_features"
+    table_overwrite(with_bar_date(scoring.bar_features(bronze)), path, partition_by=[BAR_DATE])
+    return spark.read.parquet(path).drop(BAR_DATE)
+
+
+def _scoring_setup(spark: SparkSession, tables_dir: str, job: str):
+    """Stored bar features, silver derived from them, and the least-squares model, saved and
+    loaded back from storage."""
+    run_dir = new_run_dir(spark, job)
+    features = stored_bar_features(spark, inputs.bronze(spark, tables_dir), run_dir)
+    silver = silver_projection(drop_incomplete(features))
+    train, _ = fc.split_frames(silver)
     path = f"{run_dir}/models/{LINEAR_MODEL_NAME}_pipeline"
-    save_model(model, path)
-    return load_model(path), silver, test, run_dir
+    save_model(fc.fit_pipeline(train, fc.linear_regressor()), path)
+    return load_model(path), features, silver, run_dir
 
 
 # ---------------------------------------------------------------- split and features
@@ -154,36 +167,33 @@ def model_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair, the stored model's forecast from its newest complete bar."""
-    model, *_ = _saved_linear_model(spark, tables_dir, "predict-latest")
-    return scoring.predict_latest(model, inputs.bronze(spark, tables_dir))
+    model, features, *_ = _scoring_setup(spark, tables_dir, "predict-latest")
+    return scoring.predict_latest(model, features)
 
 
 def batch_score_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored model's forecast for every silver row."""
-    model, silver, *_ = _saved_linear_model(spark, tables_dir, "batch-score")
+    model, _, silver, _ = _scoring_setup(spark, tables_dir, "batch-score")
     return scoring.batch_score(model, silver)
 
 
 def score_forecast_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged request answered from the newest closed bar before it."""
-    model, *_ = _saved_linear_model(spark, tables_dir, "score-requests")
-    return scoring.score_forecast_requests(
-        model, inputs.requests(spark, tables_dir), inputs.bronze(spark, tables_dir)
-    )
+    model, features, *_ = _scoring_setup(spark, tables_dir, "score-requests")
+    return scoring.score_forecast_requests(model, inputs.requests(spark, tables_dir), features)
 
 
 def forecast_request_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answered requests with the close that followed ten bars later."""
-    model, *_ = _saved_linear_model(spark, tables_dir, "request-outcomes")
-    bronze = inputs.bronze(spark, tables_dir)
-    answered = scoring.score_forecast_requests(model, inputs.requests(spark, tables_dir), bronze)
-    return scoring.forecast_request_outcomes(answered, bronze)
+    model, features, *_ = _scoring_setup(spark, tables_dir, "request-outcomes")
+    answered = scoring.score_forecast_requests(model, inputs.requests(spark, tables_dir), features)
+    return scoring.forecast_request_outcomes(answered, features)
 
 
 def gold_predictions_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the newest-bar forecasts in the gold store; returns the store's content."""
-    model, _, _, run_dir = _saved_linear_model(spark, tables_dir, "gold")
-    predictions = scoring.predict_latest(model, inputs.bronze(spark, tables_dir))
+    model, features, _, run_dir = _scoring_setup(spark, tables_dir, "gold")
+    predictions = scoring.predict_latest(model, features)
     path = f"{run_dir}/gold_predictions"
     scoring.gold_predictions_store(predictions, LINEAR_MODEL_NAME, path)
     return scoring.read_gold(spark, path)
