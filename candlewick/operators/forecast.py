@@ -63,10 +63,16 @@ def chronological_split(
 
 
 def split_frames(
-    silver: DataFrame, fraction: float = TRAIN_FRACTION, gap: int = 0
+    silver: DataFrame, fraction: float = TRAIN_FRACTION, gap: int = 0, *, materialize: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Pooled training and test rows of all pairs."""
+    """Pooled training and test rows of all pairs.
+
+    Model fitting reads these rows several times; with ``materialize`` the split is
+    checkpointed once to the shared checkpoint folder so that no pass recomputes it.
+    """
     rows = chronological_split(silver, fraction, gap)
+    if materialize:
+        rows = rows.checkpoint(eager=True)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 

@@ -36,7 +36,7 @@ def _silver_for(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFra
 
 def _linear_model(spark: SparkSession, tables_dir: str, job: str):
     silver, run_dir = _silver_for(spark, tables_dir, job)
-    train, test = fc.split_frames(silver)
+    train, test = fc.split_frames(silver, materialize=True)
     model = fc.fit_pipeline(train, fc.linear_regressor())
     return model, silver, test, run_dir
 
@@ -64,7 +64,7 @@ def _scoring_setup(spark: SparkSession, tables_dir: str, job: str):
     run_dir = new_run_dir(spark, job)
     features = stored_bar_features(spark, inputs.bronze(spark, tables_dir), run_dir)
     silver = silver_projection(drop_incomplete(features))
-    train, _ = fc.split_frames(silver)
+    train, _ = fc.split_frames(silver, materialize=True)
     path = f"{run_dir}/models/{LINEAR_MODEL_NAME}_pipeline"
     save_model(fc.fit_pipeline(train, fc.linear_regressor()), path)
     return load_model(path), features, silver, run_dir
@@ -116,14 +116,14 @@ def fit_linear_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_elastic_net_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net intercept and weights on scaled features."""
     silver, _ = _silver_for(spark, tables_dir, "fit-elastic-net")
-    train, _ = fc.split_frames(silver)
+    train, _ = fc.split_frames(silver, materialize=True)
     return fc.coefficient_table(spark, fc.fit_pipeline(train, fc.elastic_net_regressor()))
 
 
 def fit_random_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature importances of the seeded 100-tree forest."""
     silver, _ = _silver_for(spark, tables_dir, "fit-random-forest")
-    train, _ = fc.split_frames(silver)
+    train, _ = fc.split_frames(silver, materialize=True)
     return fc.importance_table(spark, fc.fit_pipeline(train, fc.random_forest_regressor()))
 
 
@@ -142,7 +142,7 @@ def regression_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_best_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboard of the three candidates on the pooled test rows."""
     silver, _ = _silver_for(spark, tables_dir, "select-best")
-    train, test = fc.split_frames(silver)
+    train, test = fc.split_frames(silver, materialize=True)
     _, board, _ = fc.select_best_model(train, test)
     return board
 
@@ -219,7 +219,7 @@ def train_forecast_models_from(spark: SparkSession, bronze: DataFrame, root: str
     ``root/leaderboard``; returns the stored leaderboard.
     """
     silver = stored_silver(spark, bronze, root)
-    train, test = fc.split_frames(silver)
+    train, test = fc.split_frames(silver, materialize=True)
     best, board, name = fc.select_best_model(train, test)
     if best is not None:
         save_model(best, f"{root}/models/{name}_pipeline")
