@@ -68,6 +68,7 @@ def quarantine_updates(stream: DataFrame) -> DataFrame:
         F.max("reason").alias("reason"),
         F.max("bad_bars").alias("bad_bars"),
         F.count(F.lit(1)).alias("deliveries"),
+        F.max("fetched_at").alias("fetched_at"),
     )
 
 
@@ -84,7 +85,7 @@ def start_quarantine_stream(
     updates = quarantine_updates(landing_stream(spark, landing_dir, files_per_trigger))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_quarantine(batch.sparkSession, batch.select(*QUARANTINE_COLUMNS), quarantine_path)
+        upsert_quarantine(batch.sparkSession, batch.select(*QUARANTINE_COLUMNS, "fetched_at"), quarantine_path)
 
     writer = (
         updates.writeStream.outputMode("update")
