@@ -48,7 +48,9 @@ def update_digests(spark: SparkSession, path: str, state_dir: str, digest=_sha25
     file and row. ``digest`` is the expression that condenses a text.
     """
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     # As a pattern that only this path fits, the path may name a single file as well as a folder.
     arriving = session.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
     seen = _located(arriving, digest).groupBy("digest")
