@@ -38,7 +38,7 @@ from candlewick.storage import table_path
 WINDOW = 50
 SEED_WORDS = 8
 #: Stretches of text (of about 75 words) in one shard's index.
-SHARD_STRETCHES = 16_000
+SHARD_STRETCHES = 4_000
 ROWS_AT_ONCE = 500
 REMEMBERED = 1 << 19
 MIX = np.uint64(0x9E3779B97F4A7C15)
