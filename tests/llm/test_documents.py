@@ -183,7 +183,7 @@ def test_quality_on_held_back_labels(spark):
 def test_discounted_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([("en", "abracadabra abacus", True)], "lang string, text string, trained boolean")
     seen = quality_model.corpus_grams(docs)
-    context = F.lit(int.from_bytes(b"abra", "big"))
+    context = F.lit(int.from_bytes(b"abra", "big")).cast("long")
     every = spark.range(256).select(F.lit("en").alias("lang"), (context * 256 + F.col("id")).alias("gram"), F.lit(0).cast("long").alias("count"))
     asked = every.join(seen.select("lang", "gram"), ["lang", "gram"], "left_anti").unionByName(seen)
     chances = quality_model.gram_probabilities(asked).where(F.shiftright("gram", 8) == context)
