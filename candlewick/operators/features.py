@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import calendar_parts, safe_ratio
 from candlewick.operators.series import (
-    AUTO,
-    choose_block_rows,
+    DEFAULT_BLOCK_ROWS,
     day_partitioned_bars,
     index_series,
     latest_fetch,
@@ -75,7 +74,8 @@ def feature_reach(horizon: int = HORIZON, sizes: tuple[int, ...] = MA_SIZES) ->
 
 def sequenced_bars(bronze: DataFrame) -> DataFrame:
     """Bronze reduced to one row per (pair, minute), latest fetch, with ``row_idx`` added."""
-    return index_series(day_partitioned_bars(bronze), key="symbol", order="open_time")
+    minutes = bronze.select("symbol", "open_time").distinct()
+    return index_series(day_partitioned_bars(bronze), key="symbol", order="open_time", keys=minutes)
 
 
 def bars_with_windows(
@@ -83,14 +83,12 @@ def bars_with_windows(
     build,
     *,
     reach: int,
-    block_rows: int | str | None = AUTO,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Deduplicate bronze and add the window columns ``build(w)`` over each pair's series.
 
-    ``block_rows`` is a block size, ``None`` for plain per-pair windows, or ``"auto"`` to
-    use blocks only when some pair's series is too long for one task.
+    ``block_rows`` is a block size, or ``None`` for plain windows with a whole pair in one task.
     """
-    block_rows = choose_block_rows(bronze, block_rows)
     if block_rows is None:
         bars = latest_fetch(bronze)
         return with_row_windows(bars, build, reach=reach, order="open_time", block_rows=None)
@@ -105,7 +103,7 @@ def feature_rows(
     horizon: int = HORIZON,
     sizes: tuple[int, ...] = MA_SIZES,
     label: bool = True,
-    block_rows: int | str | None = AUTO,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Every deduplicated bar with its features (and label), before any row is dropped."""
     out = bars_with_windows(
@@ -138,7 +136,7 @@ def silver_features(
     *,
     horizon: int = HORIZON,
     sizes: tuple[int, ...] = MA_SIZES,
-    block_rows: int | str | None = AUTO,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Bronze to silver: deduplicate fetches, add features and label, keep complete rows."""
     rows = with_calendar_features(

@@ -14,8 +14,7 @@ from candlewick.functions import epoch_ms_to_ts
 from candlewick.functions.columns import MINUTE_MS
 from candlewick.operators.features import SILVER_CTE
 from candlewick.operators.series import (
-    AUTO,
-    choose_block_rows,
+    DEFAULT_BLOCK_ROWS,
     day_partitioned_bars,
     index_series,
     with_row_windows,
@@ -86,9 +85,8 @@ def revised_bars(bronze: DataFrame) -> DataFrame:
     )
 
 
-def bar_gaps(bronze: DataFrame, *, block_rows: int | str | None = AUTO) -> DataFrame:
+def bar_gaps(bronze: DataFrame, *, block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Missing-minute stretches between consecutive distinct bars of each pair."""
-    block_rows = choose_block_rows(bronze, block_rows)
     if block_rows is None:
         bars = bronze.select("symbol", "open_time", "open_time_ts").distinct()
     else:
@@ -96,6 +94,7 @@ def bar_gaps(bronze: DataFrame, *, block_rows: int | str | None = AUTO) -> DataF
             day_partitioned_bars(bronze).select("symbol", "open_time", "open_time_ts", "_day"),
             key="symbol",
             order="open_time",
+            keys=bronze.select("symbol", "open_time").distinct(),
         )
     with_next = with_row_windows(
         bars,

@@ -22,42 +22,12 @@ from candlewick.functions.columns import DAY_MS
 # series over many tasks, large enough that the copied margins (2 x reach rows) cost ~1%.
 DEFAULT_BLOCK_ROWS = 1440
 
-# Longest series (in rows, before deduplication) that one window task may sort: about four
-# years of one-minute bars. Longer series are processed in blocks.
-PLAIN_WINDOW_LIMIT = 2_000_000
-
-# Let the data decide between plain and blocked windows (see :func:`choose_block_rows`).
-AUTO = "auto"
-
 ROW_INDEX = "row_idx"
 _DAY = "_day"
 _BLOCK = "_block"
 _OWN = "_own"
 
 
-def longest_series(df: DataFrame, key: str = "symbol") -> int:
-    """Row count of the largest key: one small aggregation, combined map-side."""
-    row = df.groupBy(key).count().agg(F.max("count").alias("n")).first()
-    return int(row["n"] or 0)
-
-
-def choose_block_rows(
-    df: DataFrame,
-    block_rows: int | str | None,
-    *,
-    key: str = "symbol",
-    limit: int = PLAIN_WINDOW_LIMIT,
-) -> int | None:
-    """Resolve ``block_rows``: with ``"auto"``, blocks only if some key exceeds ``limit`` rows.
-
-    A plain per-key window sorts each key's series in one task, which is the cheapest plan
-    while every series fits a task; the measured size of the largest key decides.
-    """
-    if block_rows != AUTO:
-        return block_rows
-    return None if longest_series(df, key) <= limit else DEFAULT_BLOCK_ROWS
-
-
 def latest_fetch(bars: DataFrame, keys: tuple[str, ...] = ("symbol", "open_time")) -> DataFrame:
     """One row per key, the one from the greatest ``ingest_seq``; all columns unchanged.
 
@@ -88,13 +58,15 @@ def index_series(
     order: str = "open_time",
     bucket: Column | None = None,
     with_total: bool = False,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``row_idx``, the 1-based position of each row in its key's series by ``order``.
 
     (key, order) must be unique. Rows are numbered within (key, bucket) - by default the UTC
     day of ``order`` - and shifted by the row counts of the key's earlier buckets, which come
     from a small per-(key, bucket) count table. With ``with_total``, ``series_rows`` holds the
-    key's row count.
+    key's row count. ``keys`` may give the distinct (key, order) pairs of ``df`` from a cheaper
+    source to count; by default ``df`` itself is counted.
     """
     if bucket is None:
         order_type = dict(df.dtypes)[order]
@@ -108,7 +80,8 @@ def index_series(
     in_bucket = df.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(key, _DAY).orderBy(order))
     )
-    counts = df.groupBy(key, _DAY).agg(F.count(F.lit(1)).alias("_n"))
+    counted = df if keys is None else keys.withColumn(_DAY, bucket)
+    counts = counted.groupBy(key, _DAY).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     cols = [key, _DAY, "_offset"]

@@ -1,8 +1,6 @@
 """Report jobs over silver derived from the stored bronze table.
 
-``as_of`` is the reporting instant for the time-bounded reports. It defaults to the end of
-the stored sample period so that reruns of a report are reproducible; pass ``None`` for the
-current time.
+``as_of`` is the reporting instant for the time-bounded reports; by default the current time.
 """
 
 from __future__ import annotations
@@ -12,10 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.operators import reports
 from candlewick.plans import inputs
 
-# Reporting instants for the stored sample period: its end, and the start of its last day.
-PERIOD_END = "2025-05-04T00:00:00+00:00"
-LAST_DAY_START = "2025-05-03T00:00:00+00:00"
-
 
 def market_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair: current price, 24-hour change, percent, volume and last update."""
@@ -52,16 +46,16 @@ def top_movers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_movers(reports.market_summary(inputs.silver(spark, tables_dir)))
 
 
-def bars_since_job(spark: SparkSession, tables_dir: str, as_of: str | None = LAST_DAY_START) -> DataFrame:
+def bars_since_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Silver bars from 24 hours before ``as_of`` onwards."""
     return reports.bars_since(inputs.silver(spark, tables_dir), as_of)
 
 
-def volume_metrics_job(spark: SparkSession, tables_dir: str, as_of: str | None = PERIOD_END) -> DataFrame:
+def volume_metrics_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Per pair: total, mean and maximum volume of the 24 hours before ``as_of``."""
     return reports.volume_metrics(inputs.silver(spark, tables_dir), as_of)
 
 
-def full_analytics_job(spark: SparkSession, tables_dir: str, as_of: str | None = PERIOD_END) -> DataFrame:
+def full_analytics_job(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Per pair: summary, trend and volume statistics in one nested row."""
     return reports.full_analytics(inputs.silver(spark, tables_dir), as_of)

@@ -65,10 +65,10 @@ def write_bronze(bars: DataFrame, path: str) -> None:
 
 def table_overwrite(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:
     """Replace a whole stored table: no row of the previous version survives."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        by_partition_values(df, *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def write_silver(silver: DataFrame, path: str) -> None:

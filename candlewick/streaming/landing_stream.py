@@ -103,22 +103,13 @@ def start_bronze_stream(
     *,
     available_now: bool = False,
     files_per_trigger: int | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Append each newly landed fetch's bars to a bronze file sink, exactly once.
 
-    By default every fetch id stays in the deduplication state, so a copy landing any time
-    later still adds nothing; the state grows with the number of fetches (not bars). When
-    repeated deliveries are known to land within ``redelivery_horizon`` of the first (for
-    example ``"2 days"``), state older than that is dropped.
+    Every fetch id stays in the deduplication state, so a copy landing any time later still
+    adds nothing; the state grows with the number of fetches, not bars.
     """
-    stream = landing_stream(spark, landing_dir, files_per_trigger)
-    if redelivery_horizon:
-        stream = stream.withWatermark("landed_at", redelivery_horizon).dropDuplicatesWithinWatermark(
-            ["ingest_seq"]
-        )
-    else:
-        stream = stream.dropDuplicates(["ingest_seq"])
+    stream = landing_stream(spark, landing_dir, files_per_trigger).dropDuplicates(["ingest_seq"])
     bars = with_bar_date(typed_bars(stream, distinct=False))
     writer = (
         bars.writeStream.format("parquet")

@@ -121,12 +121,3 @@ def test_index_series_numbers_without_gaps(spark):
     got = sorted((r["symbol"], r["open_time"], r["row_idx"], r["series_rows"]) for r in idx.collect())
     hot = [g for g in got if g[0] == "HOT"]
     assert [g[2] for g in hot] == list(range(1, 301)) and {g[3] for g in hot} == {300}
-
-
-def test_auto_blocks_only_long_series(spark):
-    from candlewick.operators.series import DEFAULT_BLOCK_ROWS, choose_block_rows
-
-    df = bronze_df(spark, ramp_a(30))
-    assert choose_block_rows(df, "auto") is None
-    assert choose_block_rows(df, "auto", limit=10) == DEFAULT_BLOCK_ROWS
-    assert choose_block_rows(df, 64) == 64 and choose_block_rows(df, None) is None

@@ -14,6 +14,7 @@ from candlewick.schemas import LANDING_SCHEMA
 from candlewick.sources.landing import (
     kline_decode,
     landing_quarantine,
+    parsed_bars,
     payload_scan,
     read_landing,
     typed_bars,
@@ -180,3 +181,29 @@ def test_json_scan_unparsable_line_is_nulls(spark, tmp_path):
     good = [r for r in rows if r["symbol"] == "AAAUSDQ"][0]
     assert good["close_price"] == 1.5 and int(good["open_time_ts"].timestamp()) == 1746057600
     assert any(all(v is None for v in r) for r in rows)
+
+
+# Bodies made up for the test, with the number of bars in each, or None if it is not readable.
+BODIES = {
+    '[["1","2"],["3"]]\n': 2,
+    ' [["1"]] ': 1,
+    "[]": 0,
+    '[["1","2"]': None,
+    '[["1","2"],["3"': None,
+    '[["1"]] junk': None,
+    '[["1"]] junk]': None,
+    '[["1"]]]': None,
+    "[['1']]": None,
+    "[null]": None,
+    '[["1"],null]': None,
+    '[["1"]],[["2"]]': None,
+    '[["1"]]}': None,
+    '{"code":1}': None,
+    "": None,
+}
+
+
+def test_exactly_the_valid_bodies_are_readable(spark):
+    rows = spark.createDataFrame([(200, body) for body in BODIES], "status int, body string")
+    found = {r.body: r.n for r in rows.select("body", F.array_size(parsed_bars()).alias("n")).collect()}
+    assert found == BODIES

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from candlewick.operators import features, forecast, quality, reports
@@ -32,8 +34,8 @@ CASES = [
     (report_jobs.latest_bar_job, reports.LATEST_BAR_SQL),
     (report_jobs.price_trends_job, reports.PRICE_TRENDS_SQL),
     (report_jobs.top_movers_job, reports.TOP_MOVERS_SQL),
-    (report_jobs.bars_since_job, reports.BARS_SINCE_SQL),
-    (report_jobs.volume_metrics_job, reports.VOLUME_METRICS_SQL),
+    (partial(report_jobs.bars_since_job, as_of="2025-05-03T00:00:00+00:00"), reports.BARS_SINCE_SQL),
+    (partial(report_jobs.volume_metrics_job, as_of="2025-05-04T00:00:00+00:00"), reports.VOLUME_METRICS_SQL),
     (forecast_jobs.time_index_job, forecast.TIME_INDEX_SQL),
     (forecast_jobs.chronological_split_job, forecast.CHRONOLOGICAL_SPLIT_SQL),
     (forecast_jobs.gapped_split_job, forecast.GAPPED_SPLIT_SQL),
@@ -41,7 +43,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[getattr(c[0], "func", c[0]).__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
 def test_matches_reference_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)

@@ -94,3 +94,11 @@ def test_silver_plan_has_no_single_partition_or_python(spark, tables_tiny):
     assert "SinglePartition" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert silver.where(F.col("symbol").isNull()).count() == 0
+
+
+def test_hourly_bars_leave_out_values_that_are_not_numbers(spark):
+    nan = float("nan")
+    names = "symbol string, open_time long, open_price double, high_price double, low_price double, close_price double, volume double, quote_asset_volume double, number_of_trades double, taker_buy_base_volume double"
+    rows = [("A", 60_000 * k, 1.0, high, 1.0, 1.0, volume, 1.0, 1.0, 1.0) for k, (high, volume) in enumerate([(2.0, 5.0), (nan, nan), (3.0, 7.0)])]
+    hour = reports.hourly_bars(spark.createDataFrame(rows, names)).first()
+    assert (hour.high_price, hour.volume, hour.bars) == (3.0, 12.0, 3)
