@@ -111,27 +111,22 @@ def _stretches(rows: DataFrame, window: int) -> DataFrame:
         names = ["doc_id", "seed", "start", "words", "hash"]
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                out: list[tuple] = []
-                for row in batch.slice(at, ROWS_AT_ONCE).to_pylist():
-                    hashes = _hashes(_words(row["text"]), known)
-                    place, seed = _seeds(hashes, window)
-                    first = np.flatnonzero(np.diff(place, prepend=-1))
-                    last = np.append(first[1:], len(place)) - 1
-                    crowded = {s["seed"]: s["crowded"] for s in row["shared"]}
-                    both = None
-                    for a, b in zip(first.tolist(), last.tolist(), strict=True):
-                        name = int(seed[a])
-                        if name not in crowded:
-                            continue
-                        if not crowded[name]:
-                            out.append((row["doc_id"], name, a, hashes[a : b + window].view(np.int64), None))
-                            continue
-                        if both is None:
-                            both = np.stack([_runs(hashes, window), _runs(hashes, window, MIX ^ np.uint64(0xABCDEF0))], axis=1)
-                        out += [(row["doc_id"], name, k, None, both[k].tobytes()) for k in range(a, b + 1)]
-                columns = zip(*out, strict=True) if out else [[]] * len(names)
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+            for doc_id, text, shared in zip(*(batch.column(c) for c in ("doc_id", "text", "shared")), strict=True):
+                doc_id, crowded = doc_id.as_py(), {x["seed"]: x["crowded"] for x in shared.as_py()}
+                hashes = _hashes(_words(text.as_py()), known)
+                place, seed = _seeds(hashes, window)
+                first = np.flatnonzero(np.diff(place, prepend=-1))
+                last = np.append(first[1:], len(place))
+                cut = [(int(seed[a]), a, hashes[a : b + window - 1].view(np.int64)) for a, b in zip(first, last, strict=True) if crowded.get(int(seed[a])) is False]
+                if cut:
+                    columns = [[doc_id] * len(cut), *zip(*cut, strict=True), [None] * len(cut)]
+                    yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+                alone = np.flatnonzero(np.isin(seed, [name for name, many in crowded.items() if many]))
+                if len(alone):
+                    both = np.stack([_runs(hashes, window), _runs(hashes, window, MIX ^ np.uint64(0xABCDEF0))], axis=1)[alone]
+                    packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(alone), [None, pa.py_buffer(both.tobytes())])
+                    columns = [pa.array(np.full(len(alone), doc_id)), pa.array(seed[alone]), pa.array(alone), pa.nulls(len(alone), kinds[3]), packed.cast(pa.binary())]
+                    yield pa.record_batch(columns, names=names)
 
     return rows.mapInArrow(run, "doc_id long, seed long, start long, words array<long>, hash binary")
 
