@@ -64,12 +64,10 @@ def _runs(hashes: np.ndarray, count: int, mix: np.uint64 = MIX) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
-def _seeds(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, the place and the hash of its seed."""
+def _seeds(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For each window, the hash that is its seed."""
     runs = _runs(hashes, SEED_WORDS)
-    place = sliding_window_view(runs, window - SEED_WORDS + 1).argmin(axis=1)
-    place += np.arange(len(place))
-    return place, runs[place].view(np.int64)
+    return sliding_window_view(runs, window - SEED_WORDS + 1).min(axis=1).view(np.int64)
 
 
 def _hashes(words: list[bytes], known: WordHashes) -> np.ndarray:
@@ -92,7 +90,7 @@ def _profiles(rows: DataFrame, window: int) -> DataFrame:
                 long = len(words) >= window
                 sizes.append(len(words))
                 digests.append(hashlib.sha256(b" ".join(words)).digest() if long else None)
-                seeds.append(np.unique(_seeds(_hashes(words, known), window)[1]) if long else [])
+                seeds.append(np.unique(_seeds(_hashes(words, known), window)) if long else [])
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(seeds, pa.list_(pa.int64()))]
             yield pa.record_batch(columns, names=["doc_id", "n_words", "digest", "seeds"])
 
@@ -114,9 +112,10 @@ def _stretches(rows: DataFrame, window: int) -> DataFrame:
             for doc_id, text, shared in zip(*(batch.column(c) for c in ("doc_id", "text", "shared")), strict=True):
                 doc_id, crowded = doc_id.as_py(), {x["seed"]: x["crowded"] for x in shared.as_py()}
                 hashes = _hashes(_words(text.as_py()), known)
-                place, seed = _seeds(hashes, window)
-                first = np.flatnonzero(np.diff(place, prepend=-1))
-                last = np.append(first[1:], len(place))
+                seed = _seeds(hashes, window)
+                # Windows over a repeated word name one seed at many places; they stay together.
+                first = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
+                last = np.append(first[1:], len(seed))
                 cut = [(int(seed[a]), a, hashes[a : b + window - 1].view(np.int64)) for a, b in zip(first, last, strict=True) if crowded.get(int(seed[a])) is False]
                 if cut:
                     columns = [[doc_id] * len(cut), *zip(*cut, strict=True), [None] * len(cut)]

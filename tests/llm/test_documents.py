@@ -38,6 +38,7 @@ def made_up_texts() -> list[str | None]:
     passage = " ".join(pick.choices(words, k=70))
     texts += [f"{texts[k]} {passage} {texts[k + 1]}" for k in range(12)]
     texts += [texts[0]] * 5 + [texts[61].replace("tasen", "other", 1), texts[62] + " more"]
+    texts += ["same " * 400 + "end", "same " * 130, "two words " * 90]
     return [*texts, None, None, "", " \n ", "\x00", "a" * 30_000, " " * 2_000 + "b", "x  y   z ", "▁ ▁▁", "one\ntwo\n\none"]
 
 
