@@ -193,3 +193,16 @@ def test_discounted_probabilities_sum_to_one(spark):
 
 def test_only_ascii_white_space_parts_words():
     assert re.findall(r"[^\x20\x09-\x0D]+", "a\x1cb\x0bc\u3000d") == [w.decode() for w in substring_dedup._words("a\x1cb\x0bc\u3000d")]
+
+
+def test_very_long_lines_count_like_others(spark):
+    long = " ".join(f"w{k}" for k in range(40_000))
+    rows = [(1, long), (2, long.upper() + "\nits own line"), (3, long.replace("w77 ", "other "))]
+    removed = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.removed for r in removed.collect()} == {2: [0], 3: [0]}
+
+
+def test_trusted_documents_are_bounded(spark):
+    labels = spark.range(10_000).selectExpr("id as doc_id", "1 as quality", "cast(id % 2 as int) as toxic")
+    assert quality_model.trusted_documents(labels).count() == 5_000
+    assert 800 < quality_model.trusted_documents(labels, most=1_000).count() < 1_200
