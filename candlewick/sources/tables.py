@@ -6,7 +6,7 @@ a date filter prunes whole folders and a merge rewrites only the days it touches
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,22 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*BRONZE_COLUMNS)
 
 
+def on_dates(column: str, rows: DataFrame) -> Column:
+    """True where the stored date ``column`` is one that ``rows`` have in it, NULL included.
+
+    The dates are literals, so only their folders are read. They are few: one for each day.
+    """
+    dates = [r[0] for r in rows.select(column).distinct().collect()]
+    known = F.col(column).isin([d for d in dates if d is not None])
+    return known | F.col(column).isNull() if None in dates else known
+
+
+def bronze_on_dates_of(spark: SparkSession, path: str, bars: DataFrame) -> DataFrame:
+    """Stored bronze rows of the days that ``bars`` fall on, from a table laid out by ``bar_date``."""
+    df = read_parquet_table(spark, path, _with_date_field(BRONZE_SCHEMA))
+    return df.where(on_dates(BAR_DATE, with_bar_date(bars))).select(*BRONZE_COLUMNS)
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The stored silver table with its declared columns."""
     df = read_parquet_table(spark, path, _with_date_field(SILVER_SCHEMA))

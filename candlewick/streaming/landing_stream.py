@@ -23,19 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.plans.ingest import (
-    QUARANTINE_COLUMNS,
-    merge_bars,
-    upsert_quarantine,
-)
+from candlewick.plans.ingest import QUARANTINE_COLUMNS, merge_bars_into, upsert_quarantine
 from candlewick.schemas import LANDING_SCHEMA
 from candlewick.sources.landing import classify_responses, typed_bars
-from candlewick.sources.tables import (
-    BAR_DATE,
-    overwrite_partitions,
-    parquet_scan,
-    with_bar_date,
-)
+from candlewick.sources.replacement import finish_replacement, replace_rows
+from candlewick.sources.tables import BAR_DATE, with_bar_date
 from candlewick.storage import read_parquet_table
 
 
@@ -85,7 +77,9 @@ def start_quarantine_stream(
     updates = quarantine_updates(landing_stream(spark, landing_dir, files_per_trigger))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_quarantine(batch.sparkSession, batch.select(*QUARANTINE_COLUMNS, "fetched_at"), quarantine_path)
+        # The upsert reads the verdicts twice; their counts must not be taken up twice.
+        verdicts = batch.select(*QUARANTINE_COLUMNS, "fetched_at").checkpoint(eager=True)
+        upsert_quarantine(batch.sparkSession, verdicts, quarantine_path)
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -162,11 +156,12 @@ def newest_bars(bars: DataFrame) -> DataFrame:
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, path: str) -> None:
     """Merge per-pair newest bars into the table at ``path``; the greater bar wins."""
+    finish_replacement(spark, path)
     try:
         merged = updates.unionByName(read_parquet_table(spark, path, LATEST_BAR_SCHEMA))
     except FileNotFoundError:
         merged = updates
-    newest_bars(merged).checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    replace_rows(newest_bars(merged), path, [], whole=True)
 
 
 def read_latest_bars(spark: SparkSession, path: str) -> DataFrame:
@@ -200,18 +195,6 @@ def start_latest_bar_stream(
     return _start(writer, available_now)
 
 
-def merge_into_bar_table(batch_bars: DataFrame, path: str) -> None:
-    """Merge bars into a deduplicated bar table laid out by ``bar_date``.
-
-    Only the dates the bars fall on are read and rewritten; the greatest ``ingest_seq`` wins.
-    """
-    spark = batch_bars.sparkSession
-    dates = with_bar_date(batch_bars).select(BAR_DATE).distinct()
-    held = with_bar_date(parquet_scan(spark, path)).join(dates, BAR_DATE, "left_semi").drop(BAR_DATE)
-    merged = merge_bars(held.unionByName(batch_bars)).checkpoint(eager=True)
-    overwrite_partitions(with_bar_date(merged), path, [BAR_DATE])
-
-
 def start_merge_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -221,14 +204,17 @@ def start_merge_stream(
     available_now: bool = False,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Upsert each micro-batch's bars into the deduplicated bar table at ``table_path``."""
+    """Upsert each micro-batch's bars into the deduplicated bar table at ``table_path``.
+
+    Only the dates the bars fall on are read and rewritten; the greatest ``ingest_seq`` wins.
+    """
     stream = landing_stream(spark, landing_dir, files_per_trigger)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         bars = typed_bars(batch).persist()
         try:
             if not bars.isEmpty():
-                merge_into_bar_table(bars, table_path)
+                merge_bars_into(batch.sparkSession, bars, table_path, only_touched_dates=True)
         finally:
             bars.unpersist()
 
