@@ -121,3 +121,15 @@ LEADERBOARD_SCHEMA = T.StructType(
         T.StructField("is_best", T.BooleanType()),
     ]
 )
+
+SERVED_SCHEMA = T.StructType(
+    [
+        T.StructField("forecast_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("bar_time", T.TimestampType()),
+        T.StructField("model_name", T.StringType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("served_at", T.TimestampType()),
+    ]
+)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["kline_bronze", "kline_landing", "forecast_requests", "trading_pairs"]
+TABLES = ["kline_bronze", "kline_landing", "forecast_requests", "served_forecasts", "trading_pairs"]
 
 
 def duck_rows(tables_dir: str, sql: str) -> pd.DataFrame:
@@ -33,6 +34,8 @@ def _norm(v):
     if hasattr(v, "timestamp") and hasattr(v, "tzinfo"):
         ts = pd.Timestamp(v)
         return _norm(ts)
+    if type(v) is dt.date:  # DuckDB gives dates as timestamps
+        return _norm(pd.Timestamp(v))
     if isinstance(v, (float, np.floating)):
         return float(v)
     if isinstance(v, (np.integer,)):

@@ -6,8 +6,8 @@ from functools import partial
 
 import pytest
 
-from candlewick.operators import features, forecast, quality, reports
-from candlewick.plans import bars, forecast as forecast_jobs, landing, reports as report_jobs
+from candlewick.operators import features, forecast, quality, reports, served
+from candlewick.plans import bars, forecast as forecast_jobs, landing, reports as report_jobs, served as served_jobs
 from tests.compare import assert_same_rows, duck_rows
 
 CASES = [
@@ -40,6 +40,8 @@ CASES = [
     (forecast_jobs.chronological_split_job, forecast.CHRONOLOGICAL_SPLIT_SQL),
     (forecast_jobs.gapped_split_job, forecast.GAPPED_SPLIT_SQL),
     (forecast_jobs.assemble_features_job, forecast.ASSEMBLE_FEATURES_SQL),
+    (served_jobs.model_drift_job, served.MODEL_DRIFT_SQL),
+    (served_jobs.prediction_history_job, served.PREDICTION_HISTORY_SQL),
 ]
 
 
