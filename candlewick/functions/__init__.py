@@ -2,26 +2,22 @@
 
 from candlewick.functions.columns import (
     calendar_parts,
-    day_bucket,
     decimal_text_to_double,
     digits_to_long,
     epoch_ms_to_ts,
     finite_number,
     percent_change,
     safe_ratio,
-    ts_to_epoch_ms,
     utc_timestamp,
 )
 
 __all__ = [
     "calendar_parts",
-    "day_bucket",
     "decimal_text_to_double",
     "digits_to_long",
     "epoch_ms_to_ts",
     "finite_number",
     "percent_change",
     "safe_ratio",
-    "ts_to_epoch_ms",
     "utc_timestamp",
 ]

@@ -49,16 +49,6 @@ def epoch_ms_to_ts(ms: str | Column) -> Column:
     return F.timestamp_seconds(F.floor(m / F.lit(1000)))
 
 
-def ts_to_epoch_ms(ts: str | Column) -> Column:
-    """Timestamp to epoch milliseconds."""
-    return F.unix_millis(_col(ts))
-
-
-def day_bucket(ms: str | Column) -> Column:
-    """UTC day number (days since 1970-01-01) of an epoch-millisecond time."""
-    return F.floor(_col(ms) / F.lit(DAY_MS))
-
-
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """numerator / denominator; NULL when the denominator is 0 or either side is NULL.
 
