@@ -160,6 +160,29 @@ def test_fuzzy_lines(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_most_alike_lines_are_found(spark):
+    pick = random.Random(11)
+    words = ["".join(pick.choices("abcdefghijklmnop", k=pick.randint(2, 9))) for _ in range(400)]
+    lines = []
+    for k in range(60):
+        line = pick.choices(words, k=(6, 15, 40)[k % 3])
+        changed = [pick.choice(words) if pick.random() < 0.12 else w for w in line]
+        lines += [" ".join(line), " ".join(changed)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    alike = {k for k in range(0, 120, 2) if lines[k] != lines[k + 1] and _edits(lines[k], lines[k + 1]) <= 0.2 * max(map(len, lines[k : k + 2]))}
+    removed = {r.doc_id - 1 for r in line_dedup.repeated_lines(docs).collect()}
+    assert len(alike) > 25 and len(alike & removed) >= 0.95 * len(alike)
+
+
 def test_line_links_are_truly_alike(spark):
     pairs = spark.createDataFrame([("abcdefghij", "abcdefghxx"), ("abcdefghij", "abcdefgxxx"), ("a b", "a b c d e f")], "a string, b string")
     assert [r[0] for r in pairs.select(line_dedup._alike(F.col("a"), F.col("b"), 0.8)).collect()] == [True, False, False]
