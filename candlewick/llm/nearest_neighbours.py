@@ -8,7 +8,9 @@ those chances add up to the wanted recall. The candidates of all tables are merg
 the exact inner product of the original vectors.
 
 The typical neighbour's distance, from which the chances follow, is measured with at most
-``SAMPLE`` queries against all rows; the index holds every row. Equal vectors are indexed once
+``SAMPLE`` queries against all rows; the index holds every row. Queries that find too few vectors,
+or only ones much farther away than that, are searched again with wider intervals, and the last
+few of them against all rows. Equal vectors are indexed once
 with their smallest ids, as no others can be among the nearest. Large buckets are split into
 blocks, and queries and blocks are dealt to shards of bounded size, where they are compared as
 matrices.
@@ -22,6 +24,7 @@ are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import product
 from math import erf, sqrt
 
@@ -42,6 +45,10 @@ RECALL = 0.96
 SAMPLE = 256
 BLOCK_ROWS = 2048
 SHARD_ROWS = 8192
+#: Queries whose neighbours are so many times farther away than expected are searched again.
+FAR = 1.25
+#: Intervals so wide that all vectors share one bucket.
+EVERYTHING = 1e6
 SEED = 20
 #: Buckets to look at on each side of the query's own, in each direction.
 REACH = 3
@@ -70,8 +77,8 @@ def _best(scores: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(scores, -count, axis=1)[:, -count:]
 
 
-def neighbour_distance(vectors: DataFrame, queries: DataFrame, nearest: int, longest: float) -> float:
-    """Distance on the unit sphere within which a sampled query typically finds its neighbours."""
+def neighbour_distance(vectors: DataFrame, queries: DataFrame, nearest: int, longest: float, share: float) -> float:
+    """Distance on the unit sphere within which this share of sampled queries has its neighbours."""
     sample = queries.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()
     asked = np.stack(sample.vec.to_numpy())
     asked /= np.linalg.norm(asked, axis=1, keepdims=True) * longest
@@ -88,7 +95,7 @@ def neighbour_distance(vectors: DataFrame, queries: DataFrame, nearest: int, lon
     # The query itself comes first, so its last neighbour is one further down.
     ranked = scores.withColumn("rank", F.row_number().over(W.partitionBy("query").orderBy(F.desc("score"))))
     last = ranked.where(F.col("rank") <= nearest + 1).groupBy("query").agg(F.min("score").alias("score"))
-    cosine = last.agg(F.percentile("score", 0.5)).first()[0]
+    cosine = last.agg(F.percentile("score", 1 - share)).first()[0]
     return max(sqrt(max(2 - 2 * cosine, 0)), 1e-3)
 
 
@@ -194,26 +201,8 @@ def _compare(nearest: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's nearest vectors.
-
-    Both tables have ``vec_id`` and ``embedding``; a query is never its own neighbour.
-    """
-    schema = "query_id long, rank int, vec_id long, score double"
-    rows = stored(usable_vectors(vectors), "vectors")
-    asked = usable_vectors(queries)
-    facts = rows.agg(F.count("*"), F.max(F.size("vec")), F.max(F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, x: a + x * x)))).first()
-    count, size, longest = facts
-    asked = stored(asked.where(F.size("vec") == (size or 0)), "queries")
-    if not count or asked.isEmpty():
-        return rows.sparkSession.createDataFrame([], schema)
-
-    smallest = F.row_number().over(W.partitionBy("vec").orderBy("vec_id"))
-    distinct = rows.withColumn("copy", smallest).where(F.col("copy") <= nearest + 1)
-    distinct = distinct.groupBy("vec").agg(F.min("vec_id").alias("vec_id"), F.collect_list("vec_id").alias("copies"))
-    distinct = stored(distinct, "distinct-vectors")
-    hashing = Hashing(size, longest, neighbour_distance(rows, asked, nearest, longest))
-
+def _search(distinct: DataFrame, asked: DataFrame, hashing: Hashing, count: int, nearest: int) -> DataFrame:
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the nearest vectors in the buckets visited."""
     index = _index(distinct, hashing)
     sizes = index.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
     shards = max(1, count * TABLES // SHARD_ROWS)
@@ -236,6 +225,44 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST) -> DataFrame:
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's nearest vectors.
+
+    Both tables have ``vec_id`` and ``embedding``; a query is never its own neighbour.
+    """
+    schema = "query_id long, rank int, vec_id long, score double"
+    rows = stored(usable_vectors(vectors), "vectors")
+    asked = usable_vectors(queries)
+    norm = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, x: a + x * x))
+    count, size, longest = rows.agg(F.count("*"), F.max(F.size("vec")), F.max(norm)).first()
+    asked = stored(asked.where(F.size("vec") == (size or 0)), "queries")
+    if not count or asked.isEmpty():
+        return rows.sparkSession.createDataFrame([], schema)
+
+    smallest = F.row_number().over(W.partitionBy("vec").orderBy("vec_id"))
+    distinct = rows.withColumn("copy", smallest).where(F.col("copy") <= nearest + 1)
+    distinct = distinct.groupBy("vec").agg(F.min("vec_id").alias("vec_id"), F.collect_list("vec_id").alias("copies"))
+    distinct = stored(distinct, "distinct-vectors")
+
+    results, share, left, before = [], 0.5, asked.count(), None
+    while left:
+        # Few queries are compared with all rows, and so are those that wider intervals did not help.
+        everything = left <= SAMPLE or (before is not None and left > before / 2)
+        width = EVERYTHING if everything else neighbour_distance(rows, asked, nearest, longest, share)
+        found = stored(_search(distinct, asked, Hashing(size, longest, width), count, nearest), "neighbours")
+        if everything:
+            results.append(found)
+            break
+        last = found.groupBy("query_id").agg(F.count("*").alias("found"), F.min("score").alias("score"))
+        apart = 2 - 2 * F.col("score") / (norm * longest)
+        done = (F.col("found") >= min(nearest, count - 1)) & (apart <= (FAR * width) ** 2)
+        again = asked.join(last, asked.vec_id == last.query_id, "left").where(~F.coalesce(done, F.lit(False)))
+        asked = stored(again.select("vec_id", "vec"), "queries")
+        results.append(found.join(asked.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti"))
+        share, before, left = 0.9, left, asked.count()
+    return reduce(DataFrame.unionAll, results).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest_embeddings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     rows = spark.read.parquet(table_path(tables_dir, "embeddings"))

@@ -42,3 +42,20 @@ def test_recall_and_ties(spark):
         assert len(group) == 20 and np.allclose(scores[group.sort_values("rank").vec_id], group.sort_values("rank").score)
     assert hits >= 0.9 * 20 * 75
     assert nearest_neighbours(table.limit(0), table, 20).count() == 0
+
+
+def test_neighbours_outside_of_a_tight_group(spark):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(2000, 16))
+    vectors[:1200] = vectors[0] + 0.01 * vectors[:1200]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for rows, queries in ((2000, 2000), (15, 15)):
+        found = nearest_neighbours(table.where(f"vec_id >= {2000 - rows}"), table.where(f"vec_id >= {2000 - queries}"), 20).toPandas()
+        scores = vectors[-rows:] @ vectors[-rows:].T
+        np.fill_diagonal(scores, -np.inf)
+        wanted = min(20, rows - 1)
+        best = np.argsort(-scores, axis=1)[:, :wanted] + 2000 - rows
+        groups = found.groupby("query_id").vec_id.agg(set)
+        assert len(found) == rows * wanted
+        recall = np.array([len(groups[q + 2000 - rows] & set(b)) / wanted for q, b in enumerate(best)])
+        assert recall.mean() >= 0.9 and recall[-800:].mean() >= 0.9
