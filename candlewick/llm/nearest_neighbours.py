@@ -15,7 +15,7 @@ with their smallest ids, as no others can be among the nearest. Large buckets ar
 blocks, and queries and blocks are dealt to shards of bounded size, where they are compared as
 matrices.
 
-Defined results: vectors that are NULL, zero, of another length than the longest, or hold NULL or
+Defined results: vectors that are NULL, zero, of another length than most, or hold NULL or
 non-finite numbers take no part; ties go to the smaller vec_id; with too few candidates all are
 returned; repeated rows with one vec_id count once; an empty table gives no rows; other columns
 are ignored.
@@ -56,13 +56,18 @@ REACH = 3
 KEY_BITS = 15
 
 
-def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vec`` of the rows that take part, one for each vec_id."""
+def usable_vectors(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """``vec_id`` and ``vec`` of the rows that take part, one for each vec_id.
+
+    Without a ``size``, vectors of the commonest length take part.
+    """
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vec"))
     bad = F.exists("vec", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = rows.where(F.col("vec_id").isNotNull() & F.col("vec").isNotNull() & ~bad & F.exists("vec", lambda x: x != 0))
-    size = rows.agg(F.max(F.size("vec"))).first()[0]
-    return rows.where(F.size("vec") == (size or 0)).dropDuplicates(["vec_id"])
+    if size is None:
+        common = rows.groupBy(F.size("vec").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+        size = common["size"] if common else 0
+    return rows.where(F.size("vec") == size).dropDuplicates(["vec_id"])
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -232,10 +237,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     """
     schema = "query_id long, rank int, vec_id long, score double"
     rows = stored(usable_vectors(vectors), "vectors")
-    asked = usable_vectors(queries)
     norm = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, x: a + x * x))
     count, size, longest = rows.agg(F.count("*"), F.max(F.size("vec")), F.max(norm)).first()
-    asked = stored(asked.where(F.size("vec") == (size or 0)), "queries")
+    asked = stored(usable_vectors(queries, size or 0), "queries")
     if not count or asked.isEmpty():
         return rows.sparkSession.createDataFrame([], schema)
 

@@ -59,3 +59,10 @@ def test_neighbours_outside_of_a_tight_group(spark):
         assert len(found) == rows * wanted
         recall = np.array([len(groups[q + 2000 - rows] & set(b)) / wanted for q, b in enumerate(best)])
         assert recall.mean() >= 0.9 and recall[-800:].mean() >= 0.9
+
+
+def test_one_longer_vector_leaves_the_others_in(spark):
+    rows = [(k, [1.0, k + 1.0]) for k in range(5)] + [(9, [1.0, 2.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {(r.query_id, r.vec_id) for r in nearest_neighbours(table, table, 1).collect()} == {(0, 4), (1, 4), (2, 4), (3, 4), (4, 3)}
+    assert nearest_neighbours(table, table.where("vec_id in (3, 9)"), 4).count() == 4
