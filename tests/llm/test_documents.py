@@ -225,6 +225,14 @@ def test_very_long_lines_count_like_others(spark):
     assert {r.doc_id: r.removed for r in removed.collect()} == {2: [0], 3: [0]}
 
 
+def test_long_lines_of_the_same_few_words_stay(spark):
+    pick = random.Random(2)
+    words = [f"w{k}" for k in range(100)]
+    lines = [" ".join(pick.choices(words, k=4_000)) for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate([*lines, lines[0] + " more"])), "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {3: [0]}
+
+
 def test_trusted_documents_are_bounded(spark):
     labels = spark.range(10_000).selectExpr("id as doc_id", "1 as quality", "cast(id % 2 as int) as toxic")
     assert quality_model.trusted_documents(labels).count() == 5_000
