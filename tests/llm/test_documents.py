@@ -233,6 +233,11 @@ def test_long_lines_of_the_same_few_words_stay(spark):
     assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {3: [0]}
 
 
+def test_later_lines_meet_each_other(spark):
+    docs = spark.createDataFrame([(1, "a to to"), (2, "haatha to to"), (3, "haesha to to")], "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {3: [0]}
+
+
 def test_trusted_documents_are_bounded(spark):
     labels = spark.range(10_000).selectExpr("id as doc_id", "1 as quality", "cast(id % 2 as int) as toxic")
     assert quality_model.trusted_documents(labels).count() == 5_000
