@@ -1,9 +1,9 @@
 """Replacing files of a stored table so that a job that dies midway loses no row.
 
 Spark deletes a table's old files before it puts new ones in place. The new rows are therefore
-written beside the table first, in ``<table>_redo/rows``, and noted as pending. Whoever next changes
-the table calls :func:`finish_replacement`, which puts a pending replacement in place again. Until
-then readers may see the table incomplete.
+written beside the table first, in ``<table>_redo/rows``, and noted as pending. Whoever next writes to
+the table, appends included, first calls :func:`finish_replacement`, which puts a pending replacement
+in place again. Until then readers may see the table incomplete.
 
 A table must have one writer at a time.
 """
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from candlewick.sources.tables import by_partition_values, overwrite_partitions
 from candlewick.storage import read_parquet_table
 
 PENDING_SCHEMA = T.StructType(
@@ -21,6 +20,27 @@ PENDING_SCHEMA = T.StructType(
 )
 
 
+def by_partition_values(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by the values of the partition columns before a partitioned write.
+
+    A ``rebalance`` lets adaptive execution size the write tasks: small dates are written
+    together and a large date is split over several tasks, so each folder gets a few
+    well-sized files instead of one small file per upstream task.
+    """
+    return df.hint("rebalance", *cols)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions present in ``df``; other partitions keep their files."""
+    (
+        by_partition_values(df, *partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
 def _redo_path(path: str, part: str) -> str:
     return f"{path.rstrip('/')}_redo/{part}"
 

@@ -1,7 +1,8 @@
 """Stored tables: bronze (appended bars), silver (features) and their sinks.
 
 Bronze and silver are Parquet folders laid out by ``bar_date`` (the UTC day of the bar), so
-a date filter prunes whole folders and a merge rewrites only the days it touches.
+a date filter prunes whole folders and a merge rewrites only the days it touches. Every write first
+finishes a replacement that an earlier job left pending, so that none is put in place over newer rows.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from candlewick.sources.replacement import by_partition_values, finish_replacement
 from candlewick.storage import read_parquet_table
 
 BAR_DATE = "bar_date"
@@ -57,30 +59,23 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*SILVER_COLUMNS)
 
 
-def by_partition_values(df: DataFrame, *cols: str) -> DataFrame:
-    """Group rows by the values of the partition columns before a partitioned write.
-
-    A ``rebalance`` lets adaptive execution size the write tasks: small dates are written
-    together and a large date is split over several tasks, so each folder gets a few
-    well-sized files instead of one small file per upstream task.
-    """
-    return df.hint("rebalance", *cols)
-
-
 def bronze_append(bars: DataFrame, path: str) -> None:
     """Append typed bars to the bronze table, keeping every existing row, copies included."""
+    finish_replacement(bars.sparkSession, path)
     out = by_partition_values(with_bar_date(bars.select(*BRONZE_COLUMNS)), BAR_DATE)
     out.write.mode("append").partitionBy(BAR_DATE).parquet(path)
 
 
 def write_bronze(bars: DataFrame, path: str) -> None:
     """Write a whole bronze table, laid out by bar date, replacing what the folder held."""
+    finish_replacement(bars.sparkSession, path)
     out = by_partition_values(with_bar_date(bars.select(*BRONZE_COLUMNS)), BAR_DATE)
     out.write.mode("overwrite").partitionBy(BAR_DATE).parquet(path)
 
 
 def table_overwrite(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:
     """Replace a whole stored table: no row of the previous version survives."""
+    finish_replacement(df.sparkSession, path)
     if partition_by:
         by_partition_values(df, *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
@@ -89,22 +84,12 @@ def table_overwrite(df: DataFrame, path: str, *, partition_by: list[str] | None
 
 def write_silver(silver: DataFrame, path: str) -> None:
     """Replace the silver table, laid out by bar date and sorted by pair and time in files."""
+    finish_replacement(silver.sparkSession, path)
     out = by_partition_values(with_bar_date(silver.select(*SILVER_COLUMNS)), BAR_DATE)
     out = out.sortWithinPartitions("symbol", "open_time_ts")
     out.write.mode("overwrite").partitionBy(BAR_DATE).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions keep their files."""
-    (
-        by_partition_values(df, *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines, timestamps as ISO-8601 text in UTC."""
     (

@@ -103,6 +103,7 @@ def start_bronze_stream(
     Every fetch id stays in the deduplication state, so a copy landing any time later still
     adds nothing; the state grows with the number of fetches, not bars.
     """
+    finish_replacement(spark, bronze_path)
     stream = landing_stream(spark, landing_dir, files_per_trigger).dropDuplicates(["ingest_seq"])
     bars = with_bar_date(typed_bars(stream, distinct=False))
     writer = (

@@ -11,7 +11,7 @@ from candlewick.operators.features import silver_features
 from candlewick.plans.ingest import incremental_silver_refresh, merge_bars_into, write_pair_silver
 from candlewick.schemas import LANDING_SCHEMA
 from candlewick.sources import replacement
-from candlewick.sources.tables import bronze_on_dates_of, parquet_scan, write_bronze
+from candlewick.sources.tables import bronze_append, bronze_on_dates_of, parquet_scan, write_bronze
 from candlewick.storage import new_run_dir
 from candlewick.streaming.landing_stream import newest_bars, read_latest_bars, upsert_latest
 from tests.ramps import START, START_MS, bar, bronze_df, ramp_a, ramp_b
@@ -44,6 +44,20 @@ def test_interrupted_merge_loses_nothing(spark, monkeypatch, only_touched_dates)
     assert rows_of(parquet_scan(spark, path)) == expected
 
 
+@pytest.mark.parametrize("write", [bronze_append, write_bronze])
+def test_rows_written_after_an_interrupted_merge_stay(spark, monkeypatch, write):
+    path = f"{new_run_dir(spark, 'interrupted')}/bars"
+    write_bronze(bronze_df(spark, ramp_a(3)), path)
+    monkeypatch.setattr(replacement, "_put_in_place", die_midway)
+    with pytest.raises(RuntimeError, match="lost"):
+        merge_bars_into(spark, bronze_df(spark, [bar("RAMPA", 3, 1.0)]), path, only_touched_dates=True)
+    monkeypatch.undo()
+    write(bronze_df(spark, [bar("RAMPA", 4, 2.0)]), path)
+    merge_bars_into(spark, bronze_df(spark, [bar("RAMPA", 5, 3.0)]), path, only_touched_dates=True)
+    minutes = [(row[1] - START_MS) // 60_000 for row in rows_of(parquet_scan(spark, path))]
+    assert minutes == ([4, 5] if write is write_bronze else [0, 1, 2, 3, 4, 5])
+
+
 def test_interrupted_newest_bars_lose_nothing(spark, monkeypatch):
     path = f"{new_run_dir(spark, 'interrupted')}/latest"
     upsert_latest(spark, newest_bars(bronze_df(spark, ramp_a(3))), path)
