@@ -358,10 +358,12 @@ def fit_pair_models(
     return stats.mapInPandas(_solve_pairs(len(cols)), PAIR_MODEL_SCHEMA)
 
 
-def score_pair_models(rows: DataFrame, models: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """``prediction`` for each row from its own pair's model (joined on ``symbol``)."""
+def score_pair_models(
+    rows: DataFrame, models: DataFrame, cols: list[str] | None = None, key: str = "symbol"
+) -> DataFrame:
+    """``prediction`` for each row from its own pair's model, or from those that share another ``key``."""
     cols = list(cols or FEATURE_COLUMNS)
-    joined = rows.join(models, "symbol")
+    joined = rows.join(models, key)
     pred = F.col("intercept")
     for i, c in enumerate(cols):
         std = F.col("stds")[i]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import quality
+from candlewick.operators import quality, sanity
 from candlewick.operators.features import (
     drop_incomplete,
     feature_rows,
@@ -20,9 +20,10 @@ from candlewick.operators.features import (
 )
 from candlewick.operators.reports import hourly_bars
 from candlewick.operators.series import latest_fetch
+from candlewick.operators.volatility import volatility_report
 from candlewick.plans import inputs
 from candlewick.schemas import BRONZE_COLUMNS, FEATURE_COLUMNS, LABEL_COLUMN
-from candlewick.sources.tables import read_silver, write_silver
+from candlewick.sources.tables import BAR_DATE, read_silver, table_overwrite, with_bar_date, write_silver
 from candlewick.storage import new_run_dir
 
 
@@ -137,3 +138,15 @@ def pair_registry_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair's deduplicated minute bars rolled up to hourly bars."""
     return hourly_bars(latest_fetch(inputs.bronze(spark, tables_dir)))
+
+
+def volatility_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bar, the deviation of its pair's last 60 and 1,440 one-bar returns."""
+    return volatility_report(inputs.bronze(spark, tables_dir))
+
+
+def bar_sanity_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars that cannot be true, stored in a quarantine table with the rules they break."""
+    path = f"{new_run_dir(spark, 'sanity')}/untrue_bars"
+    table_overwrite(with_bar_date(sanity.bar_sanity_check(inputs.bronze(spark, tables_dir))), path, partition_by=[BAR_DATE])
+    return spark.read.parquet(path).select("symbol", "open_time_ts", "ingest_seq", "broken_rules")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.operators import backtest
 from candlewick.operators import forecast as fc
 from candlewick.operators import scoring
 from candlewick.plans import inputs
@@ -51,6 +52,11 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def winner_path(root: str) -> str:
+    """Where a training job keeps its one winning model."""
+    return f"{root}/winning_model"
+
+
 def stored_bar_features(spark: SparkSession, bronze: DataFrame, run_dir: str) -> DataFrame:
     """Compute every deduplicated bar's features and label once, store them, read them back."""
     path = f"{run_dir}/bar_features"
@@ -167,8 +173,12 @@ def model_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair, the stored model's forecast from its newest complete bar."""
-    model, features, *_ = _scoring_setup(spark, tables_dir, "predict-latest")
-    return scoring.predict_latest(model, features)
+    model, _, _, run_dir = _linear_model(spark, tables_dir, "predict-latest")
+    path = f"{run_dir}/models/{LINEAR_MODEL_NAME}_pipeline"
+    save_model(model, path)
+    bronze = inputs.bronze(spark, tables_dir)
+    newest = scoring.newest_complete_bars(bronze, scoring.pair_spans(bronze))
+    return scoring.predict_latest(load_model(path), newest)
 
 
 def batch_score_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,15 +224,16 @@ def train_forecast_models_from(spark: SparkSession, bronze: DataFrame, root: str
     """Bronze rows to a stored winning model.
 
     Replaces ``root/silver``, splits it 80/20 per pair in time order, fits and compares the
-    three candidates on the same split, stores the winner as ``root/models/<name>_pipeline``
-    (assembly, scaling and regressor, replacing the old) and the leaderboard as
+    three candidates on the same split, stores the winner (assembly, scaling and regressor as one
+    model, with the candidate's name as its uid) in place of the last one, and the leaderboard as
     ``root/leaderboard``; returns the stored leaderboard.
     """
     silver = stored_silver(spark, bronze, root)
     train, test = fc.split_frames(silver, materialize=True)
     best, board, name = fc.select_best_model(train, test)
     if best is not None:
-        save_model(best, f"{root}/models/{name}_pipeline")
+        best.uid = name
+        save_model(best, winner_path(root))
     board.coalesce(1).write.mode("overwrite").parquet(f"{root}/leaderboard")
     return spark.read.schema(LEADERBOARD_SCHEMA).parquet(f"{root}/leaderboard")
 
@@ -234,3 +245,7 @@ def train_forecast_models_job(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def walk_forward_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's errors of the three candidates, trained on the weeks before it."""
+    rows = backtest.weekly_rows(inputs.bronze(spark, tables_dir))
+    return backtest.walk_forward_backtest(rows.checkpoint(eager=True))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from candlewick.storage import read_parquet_table
+from candlewick.storage import path_exists, read_parquet_table
 
 PENDING_SCHEMA = T.StructType(
     [T.StructField("partition_by", T.ArrayType(T.StringType())), T.StructField("whole", T.BooleanType())]
@@ -61,10 +61,9 @@ def _put_in_place(rows: DataFrame, path: str, partition_by: list[str], whole: bo
 
 def finish_replacement(spark: SparkSession, path: str) -> None:
     """Put a replacement in place that an earlier job noted for this table but did not finish."""
-    try:
-        pending = read_parquet_table(spark, _redo_path(path, "pending"), PENDING_SCHEMA).first()
-    except FileNotFoundError:
+    if not path_exists(spark, _redo_path(path, "pending")):
         return
+    pending = read_parquet_table(spark, _redo_path(path, "pending"), PENDING_SCHEMA).first()
     if pending is not None:
         rows = spark.read.parquet(_redo_path(path, "rows"))
         _put_in_place(rows, path, pending["partition_by"], pending["whole"])

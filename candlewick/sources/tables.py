@@ -37,6 +37,11 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*BRONZE_COLUMNS)
 
 
+def dated_bars(spark: SparkSession, path: str) -> DataFrame:
+    """Stored bronze rows with ``bar_date``, from a table laid out by it."""
+    return read_parquet_table(spark, path, _with_date_field(BRONZE_SCHEMA))
+
+
 def on_dates(column: str, rows: DataFrame) -> Column:
     """True where the stored date ``column`` is one that ``rows`` have in it, NULL included.
 
@@ -49,7 +54,7 @@ def on_dates(column: str, rows: DataFrame) -> Column:
 
 def bronze_on_dates_of(spark: SparkSession, path: str, bars: DataFrame) -> DataFrame:
     """Stored bronze rows of the days that ``bars`` fall on, from a table laid out by ``bar_date``."""
-    df = read_parquet_table(spark, path, _with_date_field(BRONZE_SCHEMA))
+    df = dated_bars(spark, path)
     return df.where(on_dates(BAR_DATE, with_bar_date(bars))).select(*BRONZE_COLUMNS)
 
 

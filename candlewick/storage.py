@@ -39,6 +39,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/candlewick-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever storage the path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table with a declared schema, raising FileNotFoundError if it is missing."""
     try:
