@@ -39,4 +39,7 @@ def test_request_lookup_joins_by_minute(spark, tables_tiny):
     plan = executed(scoring.score_forecast_requests(model, reqs, features))
     keys = [re.sub(r"#\d+L?", "", k) for k in exchanges(plan)]
     assert any(k.startswith("symbol, _min,") for k in keys) or "BroadcastHashJoin" in plan
+    # Of all bars, those of hours that nobody asked for go before the others are spread over minutes.
+    final = plan.split("== Initial Plan ==")[0]
+    assert "LeftSemi" in final.split("Generate explode(sequence(avail_min", 1)[1]
     assert "SinglePartition" not in plan
