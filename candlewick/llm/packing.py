@@ -5,13 +5,14 @@ What is left over is routed to the shortest context length that holds it. Every
 in turn, longest first: each left-over opens a window, the gap is filled with the longest pieces
 waiting in shorter tiers, and the last piece is cut where the window ends. All windows are thus
 exactly full; only the last one of each partition may need padding. Windows of one length are
-dealt into step groups of equally many tokens, so that training steps carry equal work.
+numbered across all partitions and dealt into step groups of equally many tokens, so that training
+steps carry equal work.
 
 Every partition packs its own documents in one pass, with at most a few hundred left-overs in
-memory, so nothing is shuffled and a lost task is simply run again.
+memory, so no text is shuffled and a lost task is simply run again.
 
-Defined results: a NULL text counts as empty and yields its end id alone; texts of any length are
-packed whole; repeated rows are packed each on its own; an empty table gives no rows; columns
+Defined results: a NULL text counts as empty and yields its end id alone; the vocabulary's own mark
+for the end of a text keeps its special id where a text holds it; texts of any length are packed whole; repeated rows are packed each on its own; an empty table gives no rows; columns
 other than doc_id and text are ignored.
 """
 
@@ -29,8 +30,10 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from candlewick.llm.stored import stored
 from candlewick.storage import table_path
 
 TIERS = (1024, 512, 256, 128)
@@ -44,9 +47,13 @@ ROWS_AT_ONCE = 512
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_RUN = re.compile(r" \s")
 LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{500,}")
+#: The special token of this vocabulary family; its id follows those of all others.
+END_OF_TEXT = "<|endoftext|>"
+#: A sequence's id holds its partition above this bit.
+PARTITION_BIT = 40
 PACKED = (
     "doc_id long, start long, doc_tokens long, ids binary, sequence_id long, offset long, "
-    "context_length int, step_group long"
+    "context_length int, window long"
 )
 
 
@@ -63,6 +70,7 @@ class WordTokenizer(dict):
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.library = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=vocabulary, special_tokens={})
         self.whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=vocabulary, special_tokens={})
+        self.end_of_text = np.array([len(vocabulary)], dtype="<u4").tobytes()
 
     def _packed(self, text: str) -> bytes:
         """Ids of a text; long runs of white space, too deep for the word pattern, go apart."""
@@ -85,6 +93,8 @@ class WordTokenizer(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self.encode, text.split(END_OF_TEXT)))
         words = text.split(" ")
         if words[-1] == "" or SPACE_RUN.search(text):
             cut = [words[0]]
@@ -109,20 +119,18 @@ Piece = tuple[int, int, int, np.ndarray]
 class Packer:
     """Fills windows from (doc_id, start, doc_tokens, ids) pieces and hands out finished ones."""
 
-    def __init__(self, tiers: tuple[int, ...], step_tokens: int, first_id: int):
-        self.tiers, self.step_tokens = tiers, step_tokens
+    def __init__(self, tiers: tuple[int, ...], first_id: int):
+        self.tiers = tiers
         self.waiting: dict[int, deque[Piece]] = {t: deque() for t in tiers}
-        self.next_id, self.first_id = first_id, first_id
+        self.next_id = first_id
         self.windows: dict[int, int] = defaultdict(int)
         self.rows: list[tuple] = []
 
     def _close(self, pieces: list[Piece], length: int) -> None:
-        group = self.first_id + self.windows[length] * length // self.step_tokens * len(self.tiers)
-        group += self.tiers.index(length)
+        offset, window = 0, self.windows[length]
         self.windows[length] += 1
-        offset = 0
         for doc_id, start, total, ids in pieces:
-            self.rows.append((doc_id, start, total, ids.tobytes(), self.next_id, offset, length, group))
+            self.rows.append((doc_id, start, total, ids.tobytes(), self.next_id, offset, length, window))
             offset += len(ids)
         self.next_id += 1
 
@@ -191,6 +199,17 @@ class Packer:
         return batch
 
 
+def _step_groups(packed: DataFrame, tiers: tuple[int, ...], step_tokens: int) -> DataFrame:
+    """Number each length's windows across partitions and deal them into groups of equal size."""
+    packed = packed.withColumn("part", F.shiftright("sequence_id", PARTITION_BIT))
+    counts = packed.groupBy("part", "context_length").agg((F.max("window") + 1).alias("windows"))
+    before = F.sum("windows").over(W.partitionBy("context_length").orderBy("part")) - F.col("windows")
+    numbered = packed.join(counts.select("part", "context_length", before.alias("before")), ["part", "context_length"])
+    step = F.floor((F.col("before") + F.col("window")) * F.col("context_length") / step_tokens)
+    group = step * len(tiers) + F.array_position(F.lit(list(tiers)), F.col("context_length")) - 1
+    return numbered.withColumn("step_group", group).select(*(c for c in packed.columns if c not in ("part", "window")), "step_group")
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str | None = None,
@@ -213,7 +232,7 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_for(ranks)
-        packer = Packer(tiers, step_tokens, TaskContext.get().partitionId() << 40)
+        packer = Packer(tiers, TaskContext.get().partitionId() << PARTITION_BIT)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)
@@ -225,7 +244,7 @@ def pack_documents(
         yield packer.take()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, PACKED)
+    return _step_groups(stored(rows.mapInArrow(run, PACKED), "packed"), tiers, step_tokens)
 
 
 def packed_pieces_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def made_up_texts() -> list[str | None]:
     texts += [f"{texts[k]} {passage} {texts[k + 1]}" for k in range(12)]
     texts += [texts[0]] * 5 + [texts[61].replace("tasen", "other", 1), texts[62] + " more"]
     texts += ["same " * 400 + "end", "same " * 130, "two words " * 90]
-    return [*texts, None, None, "", " \n ", "\x00", "a" * 30_000, " " * 2_000 + "b", "x  y   z ", "▁ ▁▁", "one\ntwo\n\none"]
+    return [*texts, None, None, "", " \n ", "\x00", "a" * 30_000, " " * 2_000 + "b", "x  y   z ", "▁ ▁▁", "a <|endoftext|>  b<|endoftext|>", "one\ntwo\n\none"]
 
 
 @pytest.fixture(scope="module")
@@ -131,7 +131,6 @@ def test_repeated_passages(docs, texts, monkeypatch, crowded):
 
 def test_packing_holds_every_token_once(docs, texts):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs).collect():
         pieces[r.doc_id].append((r.start, r.ids))
@@ -150,6 +149,15 @@ def test_packing_holds_every_token_once(docs, texts):
     assert short <= docs.rdd.getNumPartitions()
 
 
+def test_step_groups_hold_equally_many_tokens(docs):
+    packed = packing.pack_documents(docs, step_tokens=4096)
+    groups = packed.groupBy("context_length", "step_group").agg(F.countDistinct("sequence_id").alias("windows")).collect()
+    for length in packing.TIERS:
+        sizes = [g.windows for g in sorted(groups, key=lambda g: g.step_group) if g.context_length == length]
+        assert set(sizes[:-1]) <= {4096 // length} and all(n <= 4096 // length for n in sizes)
+    assert len({g.step_group for g in groups}) == len(groups)
+
+
 def test_fuzzy_lines(spark):
     long = " ".join(f"word{k}" for k in range(80))
     rows = [(1, f"Keep this.\n{long}"), (2, f"keep THIS!\nMine alone\n{long.replace('word7 ', 'wordy7 ')}"), (3, "--\n--"), (4, None), (5, "keep this")]
