@@ -9,9 +9,9 @@ the exact inner product of the original vectors.
 
 The typical neighbour's distance, from which the chances follow, is measured with at most
 ``SAMPLE`` queries against all rows; the index holds every row. Queries that find too few vectors,
-or only ones much farther away than that, are searched again with wider intervals, and the last
-few of them against all rows. Equal vectors are indexed once
-with their smallest ids, as no others can be among the nearest. Large buckets are split into
+or only ones much farther away than that, are searched again with wider intervals, and those that
+this does not help against all rows. Equal vectors are indexed once with their smallest ids, as no
+others can be among the nearest. Large buckets are split into
 blocks, and queries and blocks are dealt to shards of bounded size, where they are compared as
 matrices.
 
@@ -49,6 +49,10 @@ SHARD_ROWS = 8192
 FAR = 1.25
 #: Intervals so wide that all vectors share one bucket.
 EVERYTHING = 1e6
+#: Below every score.
+LOWEST = -1e300
+#: Scores are equal within this share of their size.
+TIED = 1e-12
 SEED = 20
 #: Buckets to look at on each side of the query's own, in each direction.
 REACH = 3
@@ -82,6 +86,22 @@ def _best(scores: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(scores, -count, axis=1)[:, -count:]
 
 
+def _first(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """Column numbers of the ``count`` largest scores of each row; of equal ones, the smaller ids.
+
+    Products of different vectors may differ in their last digits where they should be equal.
+    """
+    top = _best(scores, count)
+    if scores.shape[1] > count:
+        last = np.take_along_axis(scores, top, axis=1).min(axis=1, keepdims=True)
+        lowest = last - TIED * np.maximum(1, np.abs(last))
+        # Places without a vector (-1) need no order among themselves.
+        for row in np.flatnonzero(((scores >= lowest) & (ids >= 0)).sum(axis=1) > count):
+            tied = np.abs(scores[row] - last[row]) <= last[row] - lowest[row]
+            top[row] = np.lexsort((ids[row], -np.where(tied, last[row], scores[row])))[:count]
+    return top
+
+
 def neighbour_distance(vectors: DataFrame, queries: DataFrame, nearest: int, longest: float, share: float) -> float:
     """Distance on the unit sphere within which this share of sampled queries has its neighbours."""
     sample = queries.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()
@@ -163,11 +183,13 @@ def _probed(queries: DataFrame, hashing: Hashing) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 places = hashing.places(_matrix(batch.column("vec")), queries=True)
-                found = [np.concatenate([hashing.probes(p, t) for t in range(TABLES)]) for p in places]
-                ids = np.repeat(batch.column("vec_id").to_numpy(), [len(x) for x in found])
-                yield pa.record_batch([pa.array(ids), pa.array(np.concatenate(found))], names=["query_id", "bucket"])
+                found = [hashing.probes(p, t) for p in places for t in range(TABLES)]
+                ids = np.repeat(np.repeat(batch.column("vec_id").to_numpy(), TABLES), [len(x) for x in found])
+                likeliest = np.concatenate([np.arange(len(x)) == 0 for x in found])
+                columns = [pa.array(ids), pa.array(np.concatenate(found)), pa.array(likeliest)]
+                yield pa.record_batch(columns, names=["query_id", "bucket", "likeliest"])
 
-    return queries.select("vec_id", "vec").mapInArrow(run, "query_id long, bucket long")
+    return queries.select("vec_id", "vec").mapInArrow(run, "query_id long, bucket long, likeliest boolean")
 
 
 def _compare(nearest: int):
@@ -178,15 +200,17 @@ def _compare(nearest: int):
         if not index.num_rows or not asked.num_rows:
             return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names=names)
         index = index.sort_by("block")
-        vectors, ids = _matrix(index["vec"]), index["vec_id"].to_numpy()
+        vectors, ids = _matrix(index["vec"]), np.append(index["vec_id"].to_numpy(), -1)
         blocks, first = np.unique(index["block"].to_numpy(), return_index=True)
-        ends = [*first[1:], len(ids)]
+        ends = [*first[1:], len(vectors)]
         queries, visits = _matrix(asked["vec"]), asked["blocks"].combine_chunks()
         visitor = np.repeat(np.arange(len(queries)), visits.value_lengths().to_numpy())
         visited = visits.flatten().to_numpy()
         order = np.argsort(visited, kind="stable")
         visitor, visited = visitor[order], visited[order]
-        best = np.full((len(queries), nearest), -np.inf)
+        # Only vectors that are not below the query's floor come in.
+        floor = asked["floor"].to_numpy()
+        best = np.repeat((floor - TIED * np.maximum(1, np.abs(floor)))[:, None], nearest, axis=1)
         where = np.full((len(queries), nearest), -1)
         for block, start, end in zip(blocks, first, ends, strict=True):
             low, high = np.searchsorted(visited, [block, block + 1])
@@ -194,7 +218,7 @@ def _compare(nearest: int):
                 rows = visitor[at : min(at + BLOCK_ROWS, high)]
                 scores = np.hstack([best[rows], queries[rows] @ vectors[start:end].T])
                 places = np.hstack([where[rows], np.broadcast_to(np.arange(start, end), (len(rows), end - start))])
-                top = _best(scores, nearest)
+                top = _first(scores, ids[places], nearest)
                 best[rows] = np.take_along_axis(scores, top, axis=1)
                 where[rows] = np.take_along_axis(places, top, axis=1)
         query, column = np.nonzero(where >= 0)
@@ -207,9 +231,14 @@ def _compare(nearest: int):
 
 
 def _search(distinct: DataFrame, asked: DataFrame, hashing: Hashing, count: int, nearest: int) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the nearest vectors in the buckets visited."""
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the nearest vectors in the buckets visited.
+
+    Each query visits its likeliest bucket in each table first. The last of its nearest there is the
+    floor that vectors in all other buckets must reach, so that however many shards a query visits,
+    few vectors come back from them.
+    """
     index = _index(distinct, hashing)
-    sizes = index.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
+    sizes = stored(index.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts")), "buckets")
     shards = max(1, count * TABLES // SHARD_ROWS)
     block = F.xxhash64("bucket", "part")
     shard = F.pmod(F.col("block"), F.lit(shards)).alias("shard")
@@ -217,14 +246,25 @@ def _search(distinct: DataFrame, asked: DataFrame, hashing: Hashing, count: int,
     index = index.withColumn("block", block).select(shard, "block", "vec_id", "vec")
     visits = _probed(asked, hashing).join(sizes, "bucket")
     visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("block", block)
-    visits = visits.groupBy("query_id", shard).agg(F.collect_list("block").alias("blocks"))
-    visits = visits.join(asked, visits.query_id == asked.vec_id).select("shard", "vec_id", "vec", "blocks")
-    # A vector may come up once for each table, so this many hold at least nearest + 1 different ones.
-    found = index.groupBy("shard").cogroup(visits.groupBy("shard")).applyInArrow(
-        _compare(TABLES * (nearest + 1)), "query_id long, vec_id long, score double"
-    )
+    visits = stored(visits.select("query_id", "likeliest", "block", shard), "visits")
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest + 1)
+    asked = asked.withColumn("floor", F.lit(LOWEST))
+
+    def compared(visits: DataFrame, asked: DataFrame) -> DataFrame:
+        visits = visits.groupBy("query_id", "shard").agg(F.collect_list("block").alias("blocks"))
+        visits = visits.join(asked, visits.query_id == asked.vec_id).select("shard", "vec_id", "vec", "floor", "blocks")
+        # A vector may come up once for each table, so this many hold at least nearest + 1 different ones.
+        found = index.groupBy("shard").cogroup(visits.groupBy("shard")).applyInArrow(
+            _compare(TABLES * (nearest + 1)), "query_id long, vec_id long, score double"
+        )
+        ranked = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest + 1)
+        return stored(ranked, "neighbours")
+
+    near = compared(visits.where("likeliest"), asked)
+    floors = near.where(F.col("rank") == nearest + 1).select("query_id", F.col("score").alias("reached"))
+    asked = asked.join(floors, asked.vec_id == floors.query_id, "left")
+    found = near.unionAll(compared(visits.where("not likeliest"), asked.select("vec_id", "vec", F.coalesce("reached", "floor").alias("floor"))))
+    found = found.drop("rank").distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest + 1)
     found = found.join(distinct.select("vec_id", "copies"), "vec_id").select("query_id", "score", F.explode("copies").alias("vec_id"))
     found = found.where("vec_id != query_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest)
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
@@ -250,8 +290,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
 
     results, share, left, before = [], 0.5, asked.count(), None
     while left:
-        # Few queries are compared with all rows, and so are those that wider intervals did not help.
-        everything = left <= SAMPLE or (before is not None and left > before / 2)
+        # Queries that wider intervals did not help are compared with all rows.
+        everything = before is not None and left > before / 2
         width = EVERYTHING if everything else neighbour_distance(rows, asked, nearest, longest, share)
         found = stored(_search(distinct, asked, Hashing(size, longest, width), count, nearest), "neighbours")
         if everything:

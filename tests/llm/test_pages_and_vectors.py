@@ -66,3 +66,13 @@ def test_one_longer_vector_leaves_the_others_in(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert {(r.query_id, r.vec_id) for r in nearest_neighbours(table, table, 1).collect()} == {(0, 4), (1, 4), (2, 4), (3, 4), (4, 3)}
     assert nearest_neighbours(table, table.where("vec_id in (3, 9)"), 4).count() == 4
+
+
+def test_equal_scores_of_different_vectors_go_to_smaller_ids(spark):
+    # Every vector has the same product with the query, and no two are alike.
+    random = np.random.default_rng(5)
+    others = random.permutation(3000)
+    rows = [(int(k) + 1, [1.0, float(x), 0.5 * float(x)], "clash") for k, x in enumerate(others)] + [(0, [1.0, 0.0, 0.0], "clash")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank string").repartition(3)
+    found = nearest_neighbours(table, table.where("vec_id = 0"), 20).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 21)) and {r.score for r in found} == {1.0}
