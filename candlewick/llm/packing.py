@@ -204,7 +204,9 @@ def _step_groups(packed: DataFrame, tiers: tuple[int, ...], step_tokens: int) ->
     packed = packed.withColumn("part", F.shiftright("sequence_id", PARTITION_BIT))
     counts = packed.groupBy("part", "context_length").agg((F.max("window") + 1).alias("windows"))
     before = F.sum("windows").over(W.partitionBy("context_length").orderBy("part")) - F.col("windows")
-    numbered = packed.join(counts.select("part", "context_length", before.alias("before")), ["part", "context_length"])
+    # One small row for each partition and length, however large the partitions are.
+    offsets = F.broadcast(counts.select("part", "context_length", before.alias("before")))
+    numbered = packed.join(offsets, ["part", "context_length"])
     step = F.floor((F.col("before") + F.col("window")) * F.col("context_length") / step_tokens)
     group = step * len(tiers) + F.array_position(F.lit(list(tiers)), F.col("context_length")) - 1
     return numbered.withColumn("step_group", group).select(*(c for c in packed.columns if c not in ("part", "window")), "step_group")
