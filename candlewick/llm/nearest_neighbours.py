@@ -44,7 +44,8 @@ RECALL = 0.96
 #: Queries that measure how far neighbours typically are.
 SAMPLE = 256
 BLOCK_ROWS = 2048
-SHARD_ROWS = 8192
+#: Vectors compared in one shard. Fewer, larger shards send back fewer rows for each query.
+SHARD_BYTES = 1 << 25
 #: Queries whose neighbours are so many times farther away than expected are searched again.
 FAR = 1.25
 #: Intervals so wide that all vectors share one bucket.
@@ -239,7 +240,7 @@ def _search(distinct: DataFrame, asked: DataFrame, hashing: Hashing, count: int,
     """
     index = _index(distinct, hashing)
     sizes = stored(index.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts")), "buckets")
-    shards = max(1, count * TABLES // SHARD_ROWS)
+    shards = max(1, count * TABLES * 8 * len(hashing.directions) // SHARD_BYTES)
     block = F.xxhash64("bucket", "part")
     shard = F.pmod(F.col("block"), F.lit(shards)).alias("shard")
     index = index.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
