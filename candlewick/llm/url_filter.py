@@ -83,9 +83,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     # One number for each length of a listed path, so no more than the longest path has characters.
     path_lengths = F.lit(sorted(row.n for row in lengths.collect())).cast("array<int>")
 
+    # A parent with more labels than any listed host cannot be listed.
+    most_labels = listed.agg(F.max(F.size(F.split(F.substring_index("address", "/", 1), r"\.")))).first()[0] or 1
+
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    first = F.greatest(F.lit(1), F.size(labels) - most_labels + 1)
+    parents = F.transform(F.sequence(first, F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.filter(path_lengths, lambda n: n <= F.length("path"))
     addresses = judged.where("host != ''").select("host", "path").distinct()
     addresses = addresses.select("host", "path", F.explode(parents).alias("parent"), starts.alias("starts"))

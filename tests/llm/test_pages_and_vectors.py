@@ -25,6 +25,14 @@ def test_longest_rule_wins(spark):
     assert len(rows) == 14 and all(tuple(r[1:]) == want[r.page_id] for r in rows)
 
 
+def test_hosts_of_very_many_labels(spark):
+    long = "a." * 60_000 + "example.net"
+    pages = spark.createDataFrame([(1, f"http://{long}/en/"), (2, "http://net/")], "page_id long, url string")
+    rules = spark.createDataFrame(PAGE_RULES, "address string, verdict string")
+    assert {r.page_id: r.rule for r in judge_urls(pages, rules).collect()} == {1: "example.net/en/", 2: "net/"}
+    assert {r.verdict for r in judge_urls(pages, rules.limit(0), default="block").collect()} == {"block"}
+
+
 def test_recall_and_ties(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(1500, 16))
