@@ -6,17 +6,42 @@ deduplicated series; there is none if either bar is missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import DAY_MS
 from candlewick.operators.features import FEATURES_CTE, HORIZON, bars_with_windows, forward_target_column
 
 ANSWER = ["symbol", "bar_time", "model_name", "prediction", "served_at"]
 
 
+def bars_from_days_on(bronze: DataFrame, days: DataFrame, rows: int) -> DataFrame:
+    """The bars of the listed pairs and days (``symbol``, ``day``), and at least ``rows`` bars after each.
+
+    How many bars a day holds is judged from below, by which of 60 slots of 24 minutes have any. That
+    takes one number for each pair and day from every task, where counting bars would shuffle them all.
+    """
+    day = F.floor(F.col("open_time") / DAY_MS)
+    slot = F.floor(F.pmod(F.col("open_time"), F.lit(DAY_MS)) / (DAY_MS // 60)).cast("int")
+    filled = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot)))
+    held = bronze.groupBy("symbol", day.alias("day")).agg(filled.alias("bars"))
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    ranked = held.join(days.distinct().withColumn("_listed", F.lit(True)), ["symbol", "day"], "left")
+    ranked = ranked.withColumn("_end", F.sum("bars").over(by_day))
+    last_end = F.last(F.when(F.col("_listed"), F.col("_end")), ignorenulls=True).over(by_day)
+    needed = ranked.withColumn("_between", F.col("_end") - F.col("bars") - last_end).where(F.col("_between") < rows)
+    return bronze.withColumn("day", day).join(needed.select("symbol", "day"), ["symbol", "day"], "left_semi").select(bronze.columns)
+
+
 def with_outcomes(forecasts: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The forecasts with ``actual_close``, found by pair and ``bar_time``."""
-    bars = bars_with_windows(bronze, lambda w: {"actual_close": forward_target_column(w)}, reach=HORIZON)
+    """The forecasts with ``actual_close``, found by pair and ``bar_time``.
+
+    Only days that forecasts were made on, and the ten bars after them, go through the windows.
+    """
+    bronze = bronze.select("symbol", "open_time", "open_time_ts", "close_price", "ingest_seq")
+    days = forecasts.select("symbol", F.floor(F.unix_millis("bar_time") / DAY_MS).alias("day"))
+    near = bars_from_days_on(bronze, days, HORIZON)
+    bars = bars_with_windows(near, lambda w: {"actual_close": forward_target_column(w)}, reach=HORIZON)
     bars = bars.select("symbol", F.col("open_time_ts").alias("bar_time"), "actual_close")
     return forecasts.join(bars, ["symbol", "bar_time"], "left")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import quality, sanity
+from candlewick.operators.correlations import pair_correlations
 from candlewick.operators.features import (
     drop_incomplete,
     feature_rows,
@@ -18,6 +19,7 @@ from candlewick.operators.features import (
     taker_ratio_column,
     with_calendar_features,
 )
+from candlewick.operators.indicators import technical_indicators
 from candlewick.operators.reports import hourly_bars
 from candlewick.operators.series import latest_fetch
 from candlewick.operators.volatility import volatility_report
@@ -145,6 +147,16 @@ def volatility_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volatility_report(inputs.bronze(spark, tables_dir))
 
 
+def technical_indicators_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bar, exponential averages, MACD with its signal line, and relative strength."""
+    return technical_indicators(inputs.bronze(spark, tables_dir))
+
+
+def pair_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two pairs, the correlation of their one-minute returns."""
+    return pair_correlations(inputs.bronze(spark, tables_dir))
+
+
 def bar_sanity_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars that cannot be true, stored in a quarantine table with the rules they break."""
     path = f"{new_run_dir(spark, 'sanity')}/untrue_bars"

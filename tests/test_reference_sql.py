@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from candlewick.operators import features, forecast, quality, reports, sanity, served, volatility
+from candlewick.operators import correlations, features, forecast, quality, reports, sanity, served, volatility
 from candlewick.plans import bars, forecast as forecast_jobs, landing, reports as report_jobs, served as served_jobs
 from tests.compare import assert_same_rows, duck_rows
 
@@ -28,6 +28,7 @@ CASES = [
     (landing.parquet_scan_job, quality.PARQUET_SCAN_SQL),
     (bars.hourly_bars_job, reports.HOURLY_BARS_SQL),
     (bars.volatility_report_job, volatility.VOLATILITY_REPORT_SQL),
+    (bars.pair_correlations_job, correlations.PAIR_CORRELATIONS_SQL),
     (bars.bar_sanity_check_job, sanity.BAR_SANITY_CHECK_SQL),
     (report_jobs.market_summary_job, reports.MARKET_SUMMARY_SQL),
     (report_jobs.price_change_job, reports.PRICE_CHANGE_SQL),
