@@ -202,6 +202,29 @@ def test_licences(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in found.collect()] == [(900, 1, "mit")]
 
 
+def test_licence_notices_amid_other_words(spark):
+    pick = random.Random(4)
+    words = "river town valley market old bridge people often walk under trees near water and the of".split()
+    rows = [(k, " ".join(pick.choices(words, k=pick.randint(5, 400)))) for k in range(200)]
+    # Invented prose around published notices.
+    longest = {family: max(texts, key=len) for family, texts in licence_scan.LICENCE_NOTICES.items()}
+    for k, notice in enumerate(longest.values()):
+        before, after = (" ".join(pick.choices(words, k=n)) for n in (200 + 7 * k, 200))
+        rows.append((1000 + k, f"{before} {notice} {after}"))
+    found = licence_scan.scan_licences(spark.createDataFrame([*rows, (None, "")], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.family) for r in found} >= {(1000 + k, family) for k, family in enumerate(longest)}
+    assert all(r.doc_id >= 1000 for r in found)
+    assert licence_scan.scan_licences(spark.createDataFrame([], "doc_id long, text string, words string, family int")).count() == 0
+
+
+def test_texts_like_a_notice_have_a_telling_word(spark):
+    telling = set(licence_scan.telling_words(spark))
+    for row in licence_scan.notices(spark).collect():
+        pairs = set(zip(row.words, row.words[1:]))
+        left = [pair for pair in pairs if telling.isdisjoint(pair)]
+        assert len(left) < 0.8 * min(len(pairs), licence_scan.WINDOW - 1)
+
+
 def test_quality_on_held_back_labels(spark):
     pick = random.Random(9)
     good = [" ".join(pick.choices(["the river", "runs slowly", "past a town", "and the hills"], k=40)) for _ in range(200)]
