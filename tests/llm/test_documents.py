@@ -235,6 +235,16 @@ def test_quality_on_held_back_labels(spark):
     assert kept == set(range(200))
 
 
+def test_rare_languages_keep_their_trusted_documents(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 100 = 0, 'fi', 'en') as lang")
+    labels = spark.range(3100).selectExpr("id as doc_id", "1 as quality", "cast(id % 10 = 1 as int) as toxic")
+    trusted = quality_model.trusted_documents(docs, labels.unionAll(labels), most=400)
+    counts = {(r.lang, r.trained): r["count"] for r in trusted.groupBy("lang", "trained").count().collect()}
+    assert counts["fi", True] + counts["fi", False] == 30 and counts["en", True] + counts["en", False] == 2670
+    # A fifth is held out; the rest of the rare language is all trained on.
+    assert counts["fi", True] >= 18 and 100 < counts["en", True] < 220
+
+
 def test_discounted_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([("en", "abracadabra abacus", True)], "lang string, text string, trained boolean")
     seen = quality_model.corpus_grams(docs)
@@ -271,5 +281,7 @@ def test_later_lines_meet_each_other(spark):
 
 def test_trusted_documents_are_bounded(spark):
     labels = spark.range(10_000).selectExpr("id as doc_id", "1 as quality", "cast(id % 2 as int) as toxic")
-    assert quality_model.trusted_documents(labels).count() == 5_000
-    assert 800 < quality_model.trusted_documents(labels, most=1_000).count() < 1_200
+    docs = labels.select("doc_id", F.lit("en").alias("lang")).distinct()
+    assert quality_model.trusted_documents(docs, labels).count() == 5_000
+    few = quality_model.trusted_documents(docs, labels, most=1_000)
+    assert few.count() == 5_000 and 640 < few.where("trained").count() < 960
