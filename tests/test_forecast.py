@@ -137,3 +137,12 @@ def test_per_symbol_models_match_numpy(spark, silver_small):
         e = test["target_close"].to_numpy() - numpy_predict(coef, m, s, test)
         assert g["rmse"] == pytest.approx(np.sqrt((e * e).mean()), rel=1e-5)
         assert g["mae"] == pytest.approx(np.abs(e).mean(), rel=1e-5)
+
+
+def test_training_rows_are_spread_evenly(spark, monkeypatch):
+    monkeypatch.setattr(fc, "TASK_ROWS", 100)
+    silver = spark.range(3_000).selectExpr("'A' as symbol", "timestamp_seconds(60 * id) as open_time_ts", "id")
+    train, test = fc.split_frames(silver, materialize=True)
+    sizes = train.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 30 and max(r["count"] for r in sizes) < 150
+    assert (train.agg(F.max("id")).first()[0], test.count()) == (2_399, 600)
