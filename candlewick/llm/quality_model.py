@@ -1,9 +1,8 @@
 """Quality classifier: perplexity under a Kneser-Ney n-gram model of trusted text.
 
 For each language an interpolated modified Kneser-Ney model of UTF-8 byte 5-grams is trained on
-documents labelled good and not toxic (about a million of them, if there are more). Every
-document's perplexity per byte is held against a little more than a quantile of the perplexities
-of all trusted documents of its language that the model has not seen.
+all documents labelled good and not toxic, but for one in five. Every document's perplexity per
+byte is held against a little more than a quantile of the perplexities of those held back.
 
 One pass over the corpus counts the n-grams of each partition before anything is shuffled. The
 counts of all orders are tables, and joins on them give the probability of every n-gram that
@@ -28,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.stored import stored
+from candlewick.llm.url_filter import blocked_bloom_filter, possible_hits
 from candlewick.storage import table_path
 
 ORDER = 5
@@ -37,9 +37,6 @@ QUANTILE = 0.98
 MARGIN = 1.25
 #: One trusted document in so many is not trained on and sets the threshold instead.
 HELD_OUT = 5
-#: Trusted documents that the models of all languages learn from, at most about so many. Their ids go to
-#: every task, which spares the texts a shuffle. All other trusted documents set the thresholds.
-TRUSTED_DOCUMENTS = 1_000_000
 #: N-grams in one shard of the scoring table (12 bytes each).
 SHARD_GRAMS = 2_000_000
 #: N-grams that a task gathers before it hands them on.
@@ -169,21 +166,35 @@ def _score_shard(rows: DataFrame, shard: DataFrame) -> DataFrame:
     return rows.select("doc_id", "lang", "text").mapInArrow(run, "doc_id long, lang string, size long, log_p double")
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
+def trusted_documents(docs: DataFrame, labels: DataFrame, most: int | None = None) -> DataFrame:
     """``doc_id`` and ``lang`` of documents labelled good and not toxic, and which are ``trained`` on.
 
-    One in HELD_OUT is never trained on. Of the rest, each language has an equal part of ``most`` to
-    fill, so that a rare language is not crowded out.
+    One in HELD_OUT is never trained on; all others are. A caller who wants a smaller model can name
+    the ``most`` documents to train on: each language has an equal part of them to fill, so that a
+    rare one is not crowded out.
     """
     ids = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     trusted = stored(docs.select("doc_id", "lang").join(ids, "doc_id").distinct(), "trusted")
+    unseen = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    if most is None:
+        return trusted.select("doc_id", "lang", (~unseen).alias("trained"))
     counts = trusted.groupBy("lang").agg(F.count("*").alias("documents"))
     share = F.lit(most / max(1, counts.count())) / F.col("documents")
     drawn = F.pmod(F.xxhash64(F.lit("share"), "doc_id"), F.lit(1 << 30)) < share * (1 << 30)
-    unseen = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     return trusted.join(F.broadcast(counts), "lang").select("doc_id", "lang", (drawn & ~unseen).alias("trained"))
 
 
+def training_rows(rows: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows of documents that are ``trained`` on.
+
+    A small filter of their ids goes to every task, so that hardly any other text is shuffled.
+    """
+    chosen = trusted.where("trained").select("doc_id", "lang")
+    bloom = blocked_bloom_filter(chosen.select(F.col("doc_id").alias("address")))
+    hits = possible_hits(rows.withColumn("address", F.col("doc_id")), bloom)
+    return hits.select(rows.columns).join(chosen, ["doc_id", "lang"])
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, its language's ``threshold`` and whether it is ``kept``.
 
@@ -195,8 +206,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     trusted = stored(trusted_documents(rows, labels), "trusted")
-    marked = rows.join(F.broadcast(trusted.where("trained")), ["doc_id", "lang"], "left")
-    grams = stored(corpus_grams(marked.withColumn("trained", F.coalesce("trained", F.lit(False)))), "grams")
+    # The n-grams of all rows are listed, those of training rows are counted.
+    marked = rows.withColumn("trained", F.lit(False)).unionByName(training_rows(rows, trusted).withColumn("trained", F.lit(True)))
+    grams = stored(corpus_grams(marked), "grams")
     chances = stored(gram_probabilities(grams), "gram-chances")
     shards = chances.count() // SHARD_GRAMS + 1
     number = F.pmod(F.xxhash64("lang", "gram"), F.lit(shards))

@@ -285,3 +285,16 @@ def test_trusted_documents_are_bounded(spark):
     assert quality_model.trusted_documents(docs, labels).count() == 5_000
     few = quality_model.trusted_documents(docs, labels, most=1_000)
     assert few.count() == 5_000 and 640 < few.where("trained").count() < 960
+
+
+def test_all_trusted_documents_but_those_held_out_are_trained_on(spark):
+    labels = spark.range(1_500_000).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    trusted = quality_model.trusted_documents(labels.select("doc_id", F.lit("en").alias("lang")), labels)
+    assert trusted.count() == 1_500_000 and trusted.where("trained").count() > 1_190_000
+
+
+def test_training_rows_are_those_chosen(spark):
+    rows = spark.range(2_000).selectExpr("id % 1000 as doc_id", "if(id < 1000, 'en', 'fi') as lang", "'x' as text")
+    chosen = rows.where("lang = 'en'").selectExpr("doc_id", "lang", "doc_id % 3 = 0 as trained")
+    found = quality_model.training_rows(rows.unionAll(rows), chosen).groupBy("doc_id", "lang").count().collect()
+    assert {tuple(r) for r in found} == {(k, "en", 2) for k in range(0, 1000, 3)}
