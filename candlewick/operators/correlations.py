@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +14,11 @@ from candlewick.operators.features import FEATURES_CTE, bars_with_windows, simpl
 
 BAR_COLUMNS = ["symbol", "open_time", "open_time_ts", "close_price", "ingest_seq"]
 MINUTE_MS = 60_000
+DAY_MS = 86_400_000
+#: There is one block of pairs more each time the returns grow to the next square number of times this.
+BLOCK_ROWS = 100_000
+#: Share of the mean square below which a variance is not taken from sums.
+NEARLY_EQUAL = 1e-4
 
 
 def minute_returns(bronze: DataFrame) -> DataFrame:
@@ -22,21 +32,90 @@ def minute_returns(bronze: DataFrame) -> DataFrame:
     return rows.where(whole).select("symbol", "open_time", "returns")
 
 
-def pair_correlations(bronze: DataFrame) -> DataFrame:
+def _moments(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...], sums: np.ndarray) -> None:
+    """Add to ``sums`` what every two columns of ``a`` and ``b`` have in common over one day.
+
+    Each side has (column, minute, return). The sums are: common minutes, a, b, a * a, b * b, a * b.
+    """
+    minutes = np.intersect1d(a[1], b[1])
+    sides = []
+    for columns, times, returns in (a, b):
+        place = np.minimum(np.searchsorted(minutes, times), max(len(minutes) - 1, 0))
+        common = minutes[place] == times if len(minutes) else np.zeros(len(times), bool)
+        present, column = np.unique(columns[common], return_inverse=True)
+        held, values = np.zeros((2, len(minutes), len(present)))
+        held[place[common], column] = 1
+        values[place[common], column] = returns[common]
+        sides.append((present, held, values))
+    (rows, held_a, x), (columns, held_b, y) = sides
+    at = np.ix_(rows, columns)
+    for total, left, right in zip(sums, (held_a, x, held_a, x * x, held_a, x), (held_b, held_b, y, held_b, y * y, y), strict=True):
+        total[at] += left.T @ right
+
+
+def _correlate_blocks(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Correlations of each pair in one block of pairs with each in another, or within one block."""
+    first, second = (k.as_py() for k in key)
+    table = table.sort_by("day")
+    names, codes = np.unique(table["symbol"].to_numpy(), return_inverse=True)
+    lengths = pc.list_value_length(table["times"]).to_numpy()
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    times, returns = (pc.list_flatten(table[c]).to_numpy() for c in ("times", "returns"))
+    symbols, in_first = np.repeat(codes, lengths), np.repeat(table["block"].to_numpy() == first, lengths)
+    in_second = in_first if first == second else ~in_first
+    # Each side numbers its own pairs.
+    sides = [np.unique(symbols[x]) for x in (in_first, in_second)]
+    sums = np.zeros((6, len(sides[0]), len(sides[1])))
+    days = np.flatnonzero(np.diff(table["day"].to_numpy(), prepend=np.nan) != 0)
+    for start, stop in zip(ends[days], ends[np.append(days[1:], len(table))], strict=True):
+        day = slice(start, stop)
+        parts = [(np.searchsorted(s, symbols[day][x[day]]), times[day][x[day]], returns[day][x[day]]) for s, x in zip(sides, (in_first, in_second), strict=True)]
+        _moments(*parts, sums)
+    n, a, b, aa, bb, ab = sums
+    met = n >= 2
+    if first == second:
+        met &= np.triu(np.ones(met.shape, bool), 1)
+    rows, columns = np.nonzero(met)
+    n, a, b, aa, bb, ab = (x[rows, columns] for x in sums)
+    spread_a, spread_b = n * aa - a * a, n * bb - b * b
+    with np.errstate(all="ignore"):
+        found = (n * ab - a * b) / (np.sqrt(spread_a) * np.sqrt(spread_b))
+    found[(aa == 0) | (bb == 0)] = np.nan
+    # Where returns differ little from their mean, sums of squares cancel out: these are taken one by one.
+    close = (aa > 0) & (bb > 0) & ~((spread_a > NEARLY_EQUAL * n * aa) & (spread_b > NEARLY_EQUAL * n * bb))
+    order = np.lexsort((times, symbols))
+    bounds = np.searchsorted(symbols[order], np.arange(len(names) + 1))
+    for k in np.flatnonzero(close):
+        one, other = (order[bounds[s] : bounds[s + 1]] for s in (sides[0][rows[k]], sides[1][columns[k]]))
+        _, i, j = np.intersect1d(times[one], times[other], assume_unique=True, return_indices=True)
+        x, y = returns[one][i], returns[other][j]
+        x, y, equal = x - x.mean(), y - y.mean(), np.ptp(x) == 0 or np.ptp(y) == 0
+        scale = np.sqrt(x @ x) * np.sqrt(y @ y)
+        found[k] = np.nan if equal or scale == 0 else x @ y / scale
+    left, right = names[sides[0][rows]], names[sides[1][columns]]
+    swap = left > right
+    out = [np.where(swap, right, left), np.where(swap, left, right), n.astype(np.int64)]
+    return pa.table([pa.array(out[0], pa.string()), pa.array(out[1], pa.string()), pa.array(out[2]), pa.array(found, from_pandas=True)], names=["symbol_a", "symbol_b", "minutes", "correlation"])
+
+
+def pair_correlations(bronze: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pearson correlation of every two pairs' returns over the minutes that both have.
 
-    Pairs meet minute by minute, and each task sums up what it has before anything is shuffled, so the
-    shuffle grows with the number of pairs and not with their history. Two common minutes are needed;
-    the correlation is NULL if either pair's returns are all equal there.
+    Pairs are dealt into blocks, and every two blocks meet in one task, which multiplies their returns as
+    matrices, day by day. There are more blocks the more returns there are, so a task's share grows with
+    the square root of the history. Two common minutes are needed; the correlation is NULL if either
+    pair's returns are all equal there.
     """
-    returns = minute_returns(bronze)
-    first, second = (returns.select("open_time", F.col("symbol").alias(f"symbol_{s}"), F.col("returns").alias(s)) for s in ("a", "b"))
-    met = first.join(second, "open_time").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
-    spread = [F.min(s) < F.max(s) for s in ("a", "b")]
-    # Spark's own corr stops the job where a deviation is zero.
-    together = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    out = met.agg(F.count("*").alias("minutes"), F.when(spread[0] & spread[1], together).alias("correlation"))
-    return out.where("minutes >= 2")
+    returns = minute_returns(bronze).where("symbol is not null")
+    bar = F.struct(F.col("open_time").alias("times"), "returns")
+    days = returns.groupBy("symbol", F.floor(F.col("open_time") / DAY_MS).alias("day")).agg(F.collect_list(bar).alias("bars"))
+    days = days.select("symbol", "day", "bars.times", "bars.returns").checkpoint(eager=True)
+    total = days.agg(F.sum(F.size("times"))).first()[0] or 0
+    blocks = math.isqrt(total // block_rows) + 1
+    block = F.pmod(F.xxhash64("symbol"), F.lit(blocks))
+    dealt = days.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+    met = dealt.groupBy(F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    return met.applyInArrow(_correlate_blocks, "symbol_a string, symbol_b string, minutes long, correlation double")
 
 
 PAIR_CORRELATIONS_SQL = f"""WITH {FEATURES_CTE}, steps AS (

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
+from itertools import combinations
+from statistics import correlation
 
 import numpy as np
 import pytest
@@ -92,3 +95,18 @@ def test_days_read_reach_far_enough(spark):
     kept = sorted(r.open_time for r in bars_from_days_on(bronze, first, 10).collect())
     all_bars = sorted(r[1] for r in rows if r[0] == "S")
     assert kept == all_bars[12 : 12 + len(kept)] and 3 + 10 <= len(kept) < len(all_bars) - 12
+
+
+def test_correlations_meet_across_blocks(spark):
+    pick = random.Random(5)
+    closes = {f"P{s}": [(k, pick.choice((9.0, 10.0, 11.0, 12.0))) for k in range(2000) if pick.random() < 0.9] for s in range(9)}
+    # Nearly equal returns, whose spread is far below their mean.
+    closes["Q"] = [(k, 1.5**k * (1 + 1e-6 * (k % 3))) for k in range(60)]
+    bronze = bronze_df(spark, [bar(s, 0, c, minute=k) for s, series in closes.items() for k, c in series])
+    returns = {s: {k: c / b - 1 for (j, b), (k, c) in zip(series, series[1:]) if k == j + 1} for s, series in closes.items()}
+    expected = {}
+    for a, b in combinations(sorted(closes), 2):
+        both = sorted(returns[a].keys() & returns[b].keys())
+        expected[a, b] = (len(both), pytest.approx(correlation([returns[a][k] for k in both], [returns[b][k] for k in both]), abs=1e-9))
+    found = pair_correlations(bronze, block_rows=1_000).collect()
+    assert {(r.symbol_a, r.symbol_b): (r.minutes, r.correlation) for r in found} == expected
