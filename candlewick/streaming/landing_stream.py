@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.plans.ingest import QUARANTINE_COLUMNS, merge_bars_into, upsert_quarantine
 from candlewick.schemas import LANDING_SCHEMA
-from candlewick.sources.landing import classify_responses, typed_bars
+from candlewick.sources.landing import classify_responses, spread_responses, typed_bars
 from candlewick.sources.replacement import finish_replacement, replace_rows
 from candlewick.sources.tables import BAR_DATE, with_bar_date
 from candlewick.storage import read_parquet_table
@@ -52,8 +52,11 @@ def _start(writer, available_now: bool) -> StreamingQuery:
 
 
 def quarantine_updates(stream: DataFrame) -> DataFrame:
-    """Running per-fetch verdicts of unreadable responses, with delivery counts."""
-    verdicts = classify_responses(stream).where(F.col("reason").isNotNull())
+    """Running per-fetch verdicts of unreadable responses, with delivery counts.
+
+    Responses are spread before their bodies are parsed: a micro-batch may be one large file.
+    """
+    verdicts = classify_responses(spread_responses(stream)).where(F.col("reason").isNotNull())
     return verdicts.groupBy("ingest_seq").agg(
         F.max("symbol").alias("symbol"),
         F.max("status").alias("status"),

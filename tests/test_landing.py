@@ -19,6 +19,7 @@ from candlewick.sources.landing import (
     read_landing,
     typed_bars,
 )
+from candlewick.streaming.landing_stream import quarantine_updates
 from tests import brute
 
 
@@ -207,3 +208,9 @@ def test_exactly_the_valid_bodies_are_readable(spark):
     rows = spark.createDataFrame([(200, body) for body in BODIES], "status int, body string")
     found = {r.body: r.n for r in rows.select("body", F.array_size(parsed_bars()).alias("n")).collect()}
     assert found == BODIES
+
+
+def test_streamed_responses_are_spread_before_parsing(spark, tables_small, capsys):
+    quarantine_updates(read_landing(spark, f"{tables_small}/kline_landing.parquet").coalesce(1)).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized")[0].split("== Analyzed")[1]
+    assert plan.index("from_json") < plan.index("RepartitionByExpression [ingest_seq")
