@@ -16,7 +16,7 @@ BAR_COLUMNS = ["symbol", "open_time", "open_time_ts", "close_price", "ingest_seq
 MINUTE_MS = 60_000
 DAY_MS = 86_400_000
 #: There is one block of pairs more each time the returns grow to the next square number of times this.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 400_000
 #: Share of the mean square below which a variance is not taken from sums.
 NEARLY_EQUAL = 1e-4
 
