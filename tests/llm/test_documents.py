@@ -279,6 +279,17 @@ def test_later_lines_meet_each_other(spark):
     assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {3: [0]}
 
 
+def test_alike_lines_meet_in_a_crowd_with_a_common_part(spark):
+    pick = random.Random(5)
+    common = " ".join(f"s{k}" for k in range(40))
+    lines = []
+    for k in range(70):
+        own = " ".join("".join(pick.choices("abcdefghijklmnopqrst", k=40)) for _ in range(4))
+        lines += [f"{common} {own}", f"{common} {own} x{k}"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {k: [0] for k in range(1, 140, 2)}
+
+
 def test_trusted_documents_are_bounded(spark):
     labels = spark.range(10_000).selectExpr("id as doc_id", "1 as quality", "cast(id % 2 as int) as toxic")
     docs = labels.select("doc_id", F.lit("en").alias("lang")).distinct()
