@@ -290,6 +290,15 @@ def test_alike_lines_meet_in_a_crowd_with_a_common_part(spark):
     assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {k: [0] for k in range(1, 140, 2)}
 
 
+def test_unlike_short_lines_are_seldom_compared(spark):
+    pick = random.Random(8)
+    syllables = ["".join(pick.choices("abdeghinorst", k=pick.randint(2, 4))) for _ in range(60)]
+    lines = [" ".join("".join(pick.choices(syllables, k=2)) for _ in range(9)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    pairs, _ = line_dedup._candidates(line_dedup._sketches(docs).withColumnRenamed("place", "first"), 0.8)
+    assert pairs.count() < len(lines)
+
+
 def test_trusted_documents_are_bounded(spark):
     labels = spark.range(10_000).selectExpr("id as doc_id", "1 as quality", "cast(id % 2 as int) as toxic")
     docs = labels.select("doc_id", F.lit("en").alias("lang")).distinct()
